@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from monthwise import settings
-from monthwise.functions import annualize_daily_rate, month_start, small_dimension
+from monthwise.functions import annualize_daily_rate, month_start
 from monthwise.operators import forecast, monthly, staging, windows
+from monthwise.operators.sinks import refresh_partitioned_table, write_table
 from monthwise.sources.tables import Warehouse
 
 ECONOMY = ["economy_id"]
@@ -195,5 +196,24 @@ def annualized_overnight_rate(spark: SparkSession, base_dir: str,
                                annualize_daily_rate(F.col("mean_daily_rate"), business_days).alias("annualized_rate"))
 
 
-def catalog_dimension(wh: Warehouse) -> DataFrame:
-    return small_dimension(wh.catalog)
+def refresh_panel(spark: SparkSession, panel_path: str, fresh_panel: DataFrame,
+                  lookback_months: int = settings.PANEL_LOOKBACK_MONTHS) -> DataFrame:
+    """Merge a freshly computed panel into the stored panel table at ``panel_path``.
+
+    Per economy, fresh rows of the last ``lookback_months`` months before the
+    stored table's latest month (and any later ones) replace or add stored
+    rows; older stored rows keep their values.  The fresh panel's changes must
+    be computed on its full history, so the first rows of the lookback keep
+    their year-over-year values.  Repeating a refresh with the same inputs
+    changes nothing.  The table is partitioned by year and only touched years
+    are rewritten.  Returns the stored table afterwards.
+    """
+    fresh = fresh_panel.withColumn("year", F.year("month"))
+    refresh_partitioned_table(spark, panel_path, fresh, ECONOMY, "month", lookback_months, "year")
+    return spark.read.parquet(panel_path).select(*ECONOMY, "month", *PANEL_COLUMNS)
+
+
+def store_panel(panel: DataFrame, panel_path: str) -> None:
+    """Write a panel as the stored, year-partitioned panel table."""
+    write_table(panel.withColumn("year", F.year("month")), panel_path, partition_by=["year"],
+                sort_within=[*ECONOMY, "month"])
