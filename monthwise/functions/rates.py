@@ -28,8 +28,13 @@ def month_start(c) -> Column:
 
 
 def round_decimal(c, scale: int) -> Column:
-    """Half-up rounding of a DECIMAL column (exact)."""
-    return F.round(_col(c), scale)
+    """Half-up rounding of a DECIMAL column.
+
+    Means of means and ratios carry the 12-place rounding of their inputs, so a
+    value that is exactly a tie can arrive as ``26.6377499999999999``.  It is
+    first rounded to nine places, then to ``scale``.
+    """
+    return F.round(F.round(_col(c), _NOISE_PLACES), scale)
 
 
 def round_double(c, scale: int) -> Column:
@@ -48,7 +53,7 @@ def percent_change(x, base, scale: int = 2) -> Column:
     inputs the quotient is computed exactly before rounding.
     """
     x, base = _col(x), _col(base)
-    return F.when(base != 0, F.round(F.try_divide((x - base) * F.lit(100), base), scale))
+    return F.when(base != 0, round_decimal(F.try_divide((x - base) * F.lit(100), base), scale))
 
 
 def percent_change_double(x, base, scale: int = 2) -> Column:

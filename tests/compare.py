@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["indicator_catalog", "economies", "series_registry", "observations", "series_batches",
@@ -21,17 +22,22 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if isinstance(v, (list, tuple)):
+        return tuple(v)
+    if isinstance(v, np.ndarray):
+        return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        v = v.item()
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     if hasattr(v, "isoformat") and not isinstance(v, str):
         try:
             return pd.Timestamp(v).isoformat()
         except (TypeError, ValueError):
             return str(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(v)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
     return v
 
 
