@@ -91,13 +91,54 @@ def run_load_times(counted: DataFrame, stamp: str) -> DataFrame:
     return counted.groupBy("run_date").agg(F.max(stamp).alias("load_time"))
 
 
+def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Candidate rows whose key is not stored yet.
+
+    The stored table can be vast and the candidates are one landing's worth,
+    so the stored keys are first cut down to those the candidates carry (a
+    semi-join whose small side AQE broadcasts once it has measured it; a
+    larger landing falls back to a shuffle join), and only that cut is
+    anti-joined.  The stored table is scanned for its key columns only and is
+    not shuffled whole while the landing stays small.
+    """
+    wanted = candidates.select(*key).distinct()
+    present = stored.select(*key).join(wanted, key, "left_semi")
+    return candidates.join(present, key, "left_anti")
+
+
 @dataclass
 class LoadResult:
     """Outcome of a load: rows to append, per-unit report and violations."""
 
-    inserted: DataFrame
-    report: DataFrame
+    decoded: DataFrame
     violations: DataFrame
+    sent: DataFrame
+    inserted: DataFrame
+    unit: list[str]
+    inserted_unit: list[str]
+
+    @property
+    def report(self) -> DataFrame:
+        """Per unit: ``rows_sent`` (0 when rejected), ``rows_inserted``, ``accepted``."""
+        return _unit_report(self.decoded, self.violations, self.sent, self.inserted, self.unit,
+                            self.inserted_unit)
+
+    def materialised(self) -> "LoadResult":
+        """The same result with decoded payloads cached and inserts checkpointed.
+
+        A load feeds several actions (append, report, gate).  Caching the decoded
+        payloads keeps them from being parsed again for each one (the cache is
+        matched by plan, so every frame built on them uses it), and the inserts
+        are checkpointed to the shared folder so the append and the report see
+        the very same rows.  An executor loss recomputes a lost cache block from
+        lineage; the checkpoint is not lost with it.
+        """
+        self.decoded.persist()
+        return LoadResult(self.decoded, self.violations.checkpoint(eager=True), self.sent,
+                          self.inserted.checkpoint(eager=True), self.unit, self.inserted_unit)
+
+    def release(self) -> None:
+        self.decoded.unpersist()
 
 
 def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
@@ -109,12 +150,16 @@ def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
     """
     counted = counted_batches(batches)
     decoded = decode_counted_series(counted)
+    return _series_from_decoded(stored, counted, decoded)
+
+
+def _series_from_decoded(stored: DataFrame, counted: DataFrame, decoded: DataFrame) -> LoadResult:
     violations = series_violations(decoded)
     accepted = accepted_units(decoded, violations, SERIES_UNIT)
     points = (decoded.where(F.col("position").isNotNull())
               .join(accepted.withColumn("_ok", F.lit(True)), SERIES_UNIT, "left"))
     sendable = points.where(F.col("_ok")).drop("_ok")
-    fresh = sendable.join(stored.select(*SERIES_KEY), SERIES_KEY, "left_anti")
+    fresh = absent_keys(sendable, stored, SERIES_KEY)
     winners = _top_one(fresh, SERIES_KEY, ["run_date", "landed_at", "batch_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "landed_at"), "run_date", "left")
@@ -122,8 +167,7 @@ def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
                 F.col("value").cast(schemas.VALUE_TYPE).alias("value"),
                 F.col("load_time").alias("ingested_at"), "run_date")
     )
-    report = _unit_report(decoded, violations, sendable, inserted, SERIES_UNIT, ["economy_id", "series_group"])
-    return LoadResult(inserted, report, violations)
+    return LoadResult(decoded, violations, sendable, inserted, SERIES_UNIT, ["economy_id", "series_group"])
 
 
 def _unit_report(decoded: DataFrame, violations: DataFrame, sent: DataFrame, inserted: DataFrame,
@@ -196,14 +240,13 @@ def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
         F.col("respondents").cast("int").alias("respondents"),
         "run_date", "requested_at", "request_id", "position",
     )
-    fresh = rows.join(stored.select(*SURVEY_KEY), SURVEY_KEY, "left_anti")
+    fresh = absent_keys(rows, stored, SURVEY_KEY)
     winners = _top_one(fresh, SURVEY_KEY, ["run_date", "requested_at", "request_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "requested_at"), "run_date", "left")
         .select(*schemas.SURVEY_COLUMNS[:-1], F.col("load_time").alias("ingested_at"), "run_date")
     )
-    report = _unit_report(decoded, violations, kept, inserted, SURVEY_UNIT, ["economy_id"])
-    return LoadResult(inserted, report, violations)
+    return LoadResult(decoded, violations, kept, inserted, SURVEY_UNIT, ["economy_id"])
 
 
 # --- reports over landed payloads -------------------------------------------------------------------------------

@@ -22,8 +22,16 @@ def lagged_change(x: str, periods: int, keys: list[str], order: str = "month"):
 
 
 def with_changes(df: DataFrame, keys: list[str], changes: dict[str, tuple[str, int]]) -> DataFrame:
-    """Add percent-change columns: ``{name: (column, periods)}``."""
-    return df.select("*", *[lagged_change(col, n, keys).alias(name) for name, (col, n) in changes.items()])
+    """Add percent-change columns: ``{name: (column, periods)}``.
+
+    Each base is looked up once with ``lag`` and then reused by the change
+    expression, so the Window node evaluates one lag per change.
+    """
+    w = _window(keys)
+    bases = df.select("*", *[F.lag(F.col(c), n).over(w).alias(f"_base_{name}") for name, (c, n) in changes.items()])
+    return bases.select(*df.columns,
+                        *[percent_change(F.col(c), F.col(f"_base_{name}")).alias(name)
+                          for name, (c, n) in changes.items()])
 
 
 def moving_average(x: str, periods: int, keys: list[str], scale: int, order: str = "month"):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from monthwise import settings
 from monthwise.operators import loading
 from monthwise.operators.sinks import append_rows
-from monthwise.session import new_work_dir
+from monthwise.session import ensure_checkpoint_dir, new_work_dir
 from monthwise.sources import catalog as catalog_source
 from monthwise.sources import payloads, planning
 from monthwise.sources.tables import Warehouse, read_table
@@ -111,9 +111,10 @@ def load_series_into(spark: SparkSession, base_dir: str, batches: DataFrame, app
     folders in ``extra_stored``; new rows are appended to ``appended_path``.
     Returns the stored table as it is afterwards.
     """
+    ensure_checkpoint_dir(spark)
     paths = list(extra_stored or [])
     stored = read_table(spark, base_dir, "observations", *paths)
-    result = loading.load_series(stored, batches)
+    result = loading.load_series(stored, batches).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
     table = read_table(spark, base_dir, "observations", *paths, appended_path)
     return SeriesLoad(table, result, appended_path)
@@ -122,9 +123,10 @@ def load_series_into(spark: SparkSession, base_dir: str, batches: DataFrame, app
 def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appended_path: str,
                       extra_stored: list[str] | None = None) -> SeriesLoad:
     """Load landed survey pages into the stored forecast surveys."""
+    ensure_checkpoint_dir(spark)
     paths = list(extra_stored or [])
     stored = read_table(spark, base_dir, "forecast_surveys", *paths)
-    result = loading.load_surveys(stored, pages)
+    result = loading.load_surveys(stored, pages).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
     table = read_table(spark, base_dir, "forecast_surveys", *paths, appended_path)
     return SeriesLoad(table, result, appended_path)
