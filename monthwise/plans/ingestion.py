@@ -232,3 +232,28 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     signals = gate.where(F.col("passed")).select("economy_id", "run_date")
     append_rows(signals, f"{work}/refresh_signals")
     return out
+
+
+def revisions_of(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """Landed points of accepted units whose key is stored with another value.
+
+    The load keeps the first write of a key, so a revised value (or a value for
+    a key stored as NULL, or NULL for a stored value) is never applied.  These
+    rows show what the source revised, for review.
+    """
+    result = loading.load_series(stored, batches)
+    landed = result.sent.select("series_id", "obs_date", "economy_id", "indicator", "batch_id", "position",
+                                "run_date", F.col("value").alias("landed_value"))
+    keys = landed.select("series_id", "obs_date").distinct()
+    held = (stored.select("series_id", "obs_date", F.col("value").alias("stored_value"))
+            .join(keys, ["series_id", "obs_date"], "left_semi"))
+    return (landed.join(held, ["series_id", "obs_date"], "inner")
+            .where(~F.col("landed_value").eqNullSafe(F.col("stored_value")))
+            .select("series_id", "obs_date", "economy_id", "indicator", "run_date", "batch_id", "position",
+                    "stored_value", "landed_value"))
+
+
+def ignored_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revised points in the landed payloads that the stored table keeps unchanged."""
+    wh = Warehouse(spark, base_dir)
+    return revisions_of(wh.observations, wh.batches)

@@ -112,3 +112,22 @@ def test_freshness_grades(spark):
                                "newest timestamp_ntz")
     age, status = quality.freshness(F.col("newest"), F.lit(now).cast("timestamp_ntz"), 36, 72)
     assert [r.s for r in df.select(status.alias("s")).collect()] == ["pass", "warn", "warn", "error", "error"]
+
+
+def test_ignored_revisions_match_a_brute_force_scan(spark, small_dir):
+    obs = read_table(spark, small_dir, "observations")
+    batches = read_table(spark, small_dir, "series_batches")
+    got = {(r.series_id, r.obs_date, r.batch_id, r.position) for r in ingestion.revisions_of(obs, batches).collect()}
+    stored = {(r.series_id, r.obs_date): r.value for r in obs.collect()}
+    sent = loading.load_series(obs, batches).sent.collect()
+    expected = {(p.series_id, p.obs_date, p.batch_id, p.position) for p in sent
+                if (p.series_id, p.obs_date) in stored and stored[(p.series_id, p.obs_date)] != p.value}
+    assert got == expected
+
+
+def test_revision_of_a_stored_null_is_reported(spark):
+    stored = _stored(spark, [(7, dt.date(2020, 2, 1), None), (8, dt.date(2020, 2, 1), "1")])
+    batch = _batch(spark, [(1, 7, RUN, 1, '[{"data":"01/02/2020","valor":"4.31"}]', RUN),
+                           (2, 8, RUN, 1, '[{"data":"01/02/2020","valor":"1.0000"}]', RUN)])
+    rows = ingestion.revisions_of(stored, batch).collect()
+    assert [(r.series_id, r.stored_value, r.landed_value) for r in rows] == [(7, None, Decimal("4.3100"))]
