@@ -30,7 +30,9 @@ def series_payload_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survey_payload_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed items of every landed survey page, with errors."""
-    return payloads.decode_survey(Warehouse(spark, base_dir).pages)
+    decoded = payloads.decode_survey(Warehouse(spark, base_dir).pages)
+    return decoded.select("request_id", "position", "economy_id", "page_skip", "attempt", "indicador", "data_text",
+                          "survey_date", "suavizada", "base_calculo", "median", "mean", "respondents", "error")
 
 
 def survey_canonical_filter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,15 +109,17 @@ SERIES_PAYLOAD = T.ArrayType(T.StructType([
     T.StructField("valor", T.StringType()),
 ]))
 
-# A survey page: {"value": [items]}.
+# A survey page: {"value": [items]}.  Every field is read as text and typed
+# afterwards, so one item with a number written as a string cannot turn the
+# whole page into a parse failure.
 SURVEY_ITEM = T.StructType([
     T.StructField("Indicador", T.StringType()),
     T.StructField("Data", T.StringType()),
     T.StructField("Suavizada", T.StringType()),
-    T.StructField("baseCalculo", T.IntegerType()),
-    T.StructField("Mediana", T.DoubleType()),
-    T.StructField("Media", T.DoubleType()),
-    T.StructField("numeroRespondentes", T.IntegerType()),
+    T.StructField("baseCalculo", T.StringType()),
+    T.StructField("Mediana", T.StringType()),
+    T.StructField("Media", T.StringType()),
+    T.StructField("numeroRespondentes", T.StringType()),
 ])
 SURVEY_PAYLOAD = T.StructType([T.StructField("value", T.ArrayType(SURVEY_ITEM))])
 

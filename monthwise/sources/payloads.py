@@ -101,8 +101,8 @@ def decode_survey(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     body = F.col("body")
     parsed = F.from_json(body, schemas.SURVEY_PAYLOAD)
     good = parsed.isNotNull() & is_json_object(body) & parsed["value"].isNotNull()
-    item_type = ("struct<position:int, Indicador:string, Data:string, Suavizada:string, baseCalculo:int, "
-                 "Mediana:double, Media:double, numeroRespondentes:int>")
+    item_type = ("struct<position:int, Indicador:string, Data:string, Suavizada:string, baseCalculo:string, "
+                 "Mediana:string, Media:string, numeroRespondentes:string>")
     items = F.when(
         good,
         F.transform(parsed["value"], lambda item, i: F.struct(
@@ -111,7 +111,12 @@ def decode_survey(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
             item["Mediana"].alias("Mediana"), item["Media"].alias("Media"),
             item["numeroRespondentes"].alias("numeroRespondentes"))),
     ).otherwise(F.array(F.lit(None).cast(item_type)))
-    exploded = pages.select(*keep, F.inline(items))
+    exploded = pages.select(*keep, F.inline(items)).select(
+        *keep, "position", "Indicador", "Data", "Suavizada",
+        F.col("baseCalculo").try_cast("int").alias("baseCalculo"),
+        F.col("Mediana").try_cast("double").alias("Mediana"),
+        F.col("Media").try_cast("double").alias("Media"),
+        F.col("numeroRespondentes").try_cast("int").alias("numeroRespondentes"))
     data = F.col("Data")
     survey_date = F.when(data.rlike(SURVEY_DATE_PATTERN), F.try_to_date(data, "yyyy-MM-dd"))
     error = (
