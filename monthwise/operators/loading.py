@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from monthwise import schemas, settings
 from monthwise.sources import payloads
@@ -32,9 +32,20 @@ SERIES_KEY = ["series_id", "obs_date"]
 SURVEY_KEY = ["economy_id", "indicator", "horizon", "survey_date"]
 
 
-def _top_one(df: DataFrame, partition: list[str], order: list) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def pick_one(df: DataFrame, partition: list[str], order: list[str], largest: bool = False) -> DataFrame:
+    """One row per ``partition`` value: the row with the smallest (or largest) ``order``.
+
+    ``order`` is a total order within a partition, so the pick does not depend on
+    arrival order or partitioning.  Written as ``min``/``max`` over a struct that
+    leads with the order columns, the pick is an aggregate with a partial phase:
+    a key holding a large share of the rows is reduced on the map side before
+    the shuffle, instead of being sorted whole in one task.
+    """
+    rest = [c for c in df.columns if c not in partition and c not in order]
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    agg = F.max(packed) if largest else F.min(packed)
+    picked = df.groupBy(*partition).agg(agg.alias("_row"))
+    return picked.select(*partition, *[F.col(f"_row.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
 # --- series -----------------------------------------------------------------------------------------------------
@@ -46,8 +57,8 @@ def counted_batches(batches: DataFrame) -> DataFrame:
     Exact copies of one ``batch_id`` fall out with the other attempts.
     """
     with_run = batches.withColumn("run_date", F.to_date("requested_at"))
-    return _top_one(with_run, ["series_id", "window_start", "window_end", "run_date"],
-                    [F.col("attempt").desc(), F.col("batch_id").desc()])
+    return pick_one(with_run, ["series_id", "window_start", "window_end", "run_date"], ["attempt", "batch_id"],
+                    largest=True)
 
 
 def decode_counted_series(counted: DataFrame) -> DataFrame:
@@ -80,9 +91,9 @@ def series_violations(decoded: DataFrame) -> DataFrame:
                           F.inline(F.array_compact(candidates)))
 
 
-def accepted_units(decoded: DataFrame, violations: DataFrame, unit: list[str]) -> DataFrame:
+def accepted_units(counted: DataFrame, violations: DataFrame, unit: list[str]) -> DataFrame:
     """Units with at least one counted payload and no violation."""
-    return decoded.select(*unit).distinct().join(violations.select(*unit).distinct(), unit, "left_anti")
+    return counted.select(*unit).distinct().join(violations.select(*unit).distinct(), unit, "left_anti")
 
 
 def run_load_times(counted: DataFrame, stamp: str) -> DataFrame:
@@ -110,6 +121,7 @@ def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str]) -> Dat
 class LoadResult:
     """Outcome of a load: rows to append, per-unit report and violations."""
 
+    counted: DataFrame
     decoded: DataFrame
     violations: DataFrame
     sent: DataFrame
@@ -120,7 +132,7 @@ class LoadResult:
     @property
     def report(self) -> DataFrame:
         """Per unit: ``rows_sent`` (0 when rejected), ``rows_inserted``, ``accepted``."""
-        return _unit_report(self.decoded, self.violations, self.sent, self.inserted, self.unit,
+        return _unit_report(self.counted, self.violations, self.sent, self.inserted, self.unit,
                             self.inserted_unit)
 
     def materialised(self) -> "LoadResult":
@@ -133,12 +145,14 @@ class LoadResult:
         the very same rows.  An executor loss recomputes a lost cache block from
         lineage; the checkpoint is not lost with it.
         """
+        self.counted.persist()
         self.decoded.persist()
-        return LoadResult(self.decoded, self.violations.checkpoint(eager=True), self.sent,
+        return LoadResult(self.counted, self.decoded, self.violations.checkpoint(eager=True), self.sent,
                           self.inserted.checkpoint(eager=True), self.unit, self.inserted_unit)
 
     def release(self) -> None:
         self.decoded.unpersist()
+        self.counted.unpersist()
 
 
 def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
@@ -155,24 +169,24 @@ def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
 
 def _series_from_decoded(stored: DataFrame, counted: DataFrame, decoded: DataFrame) -> LoadResult:
     violations = series_violations(decoded)
-    accepted = accepted_units(decoded, violations, SERIES_UNIT)
+    accepted = accepted_units(counted, violations, SERIES_UNIT)
     points = (decoded.where(F.col("position").isNotNull())
               .join(accepted.withColumn("_ok", F.lit(True)), SERIES_UNIT, "left"))
     sendable = points.where(F.col("_ok")).drop("_ok")
     fresh = absent_keys(sendable, stored, SERIES_KEY)
-    winners = _top_one(fresh, SERIES_KEY, ["run_date", "landed_at", "batch_id", "position"])
+    winners = pick_one(fresh, SERIES_KEY, ["run_date", "landed_at", "batch_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "landed_at"), "run_date", "left")
         .select("series_id", "economy_id", "indicator", "series_group", "obs_date",
                 F.col("value").cast(schemas.VALUE_TYPE).alias("value"),
                 F.col("load_time").alias("ingested_at"), "run_date")
     )
-    return LoadResult(decoded, violations, sendable, inserted, SERIES_UNIT, ["economy_id", "series_group"])
+    return LoadResult(counted, decoded, violations, sendable, inserted, SERIES_UNIT, ["economy_id", "series_group"])
 
 
-def _unit_report(decoded: DataFrame, violations: DataFrame, sent: DataFrame, inserted: DataFrame,
+def _unit_report(counted: DataFrame, violations: DataFrame, sent: DataFrame, inserted: DataFrame,
                  unit: list[str], inserted_unit: list[str]) -> DataFrame:
-    units = decoded.select(*unit).distinct()
+    units = counted.select(*unit).distinct()
     rejected = violations.select(*unit).distinct().withColumn("_rejected", F.lit(True))
     sent_counts = sent.groupBy(*unit).agg(F.count(F.lit(1)).alias("rows_sent"))
     inserted_counts = inserted.groupBy(*inserted_unit, "run_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
@@ -190,8 +204,7 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     """Survey pages that count: the highest attempt of each economy, run date
     and page offset."""
     with_run = pages.withColumn("run_date", F.to_date("requested_at"))
-    return _top_one(with_run, ["economy_id", "run_date", "page_skip"],
-                    [F.col("attempt").desc(), F.col("request_id").desc()])
+    return pick_one(with_run, ["economy_id", "run_date", "page_skip"], ["attempt", "request_id"], largest=True)
 
 
 def decode_counted_survey(counted: DataFrame) -> DataFrame:
@@ -228,7 +241,7 @@ def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
     counted = counted_pages(pages)
     decoded = decode_counted_survey(counted)
     violations = survey_violations(decoded)
-    accepted = accepted_units(decoded, violations, SURVEY_UNIT)
+    accepted = accepted_units(counted, violations, SURVEY_UNIT)
     kept = (payloads.canonical_answers(decoded)
             .join(accepted.withColumn("_ok", F.lit(True)), SURVEY_UNIT, "left")
             .where(F.col("_ok")).drop("_ok"))
@@ -241,12 +254,12 @@ def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
         "run_date", "requested_at", "request_id", "position",
     )
     fresh = absent_keys(rows, stored, SURVEY_KEY)
-    winners = _top_one(fresh, SURVEY_KEY, ["run_date", "requested_at", "request_id", "position"])
+    winners = pick_one(fresh, SURVEY_KEY, ["run_date", "requested_at", "request_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "requested_at"), "run_date", "left")
         .select(*schemas.SURVEY_COLUMNS[:-1], F.col("load_time").alias("ingested_at"), "run_date")
     )
-    return LoadResult(decoded, violations, kept, inserted, SURVEY_UNIT, ["economy_id"])
+    return LoadResult(counted, decoded, violations, kept, inserted, SURVEY_UNIT, ["economy_id"])
 
 
 # --- reports over landed payloads -------------------------------------------------------------------------------

@@ -131,3 +131,10 @@ def test_revision_of_a_stored_null_is_reported(spark):
                            (2, 8, RUN, 1, '[{"data":"01/02/2020","valor":"1.0000"}]', RUN)])
     rows = ingestion.revisions_of(stored, batch).collect()
     assert [(r.series_id, r.stored_value, r.landed_value) for r in rows] == [(7, None, Decimal("4.3100"))]
+
+
+def test_unit_with_only_empty_payloads_is_reported(spark):
+    stored = _stored(spark, [])
+    batch = _batch(spark, [(1, 7, RUN, 1, "[]", RUN)])
+    report = loading.load_series(stored, batch).report.collect()
+    assert [(r.rows_sent, r.rows_inserted, r.accepted) for r in report] == [(0, 0, True)]
