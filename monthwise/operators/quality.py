@@ -50,11 +50,21 @@ def predicate(check_name: str, column: str, violates: Column) -> RowCheck:
 
 def row_check_summary(df: DataFrame, table_name: str, checks: list[RowCheck]) -> DataFrame:
     """Failure counts of all ``checks`` on ``df`` from one aggregate."""
-    counts = df.agg(*[F.count_if(c.violates).alias(f"_c{i}") for i, c in enumerate(checks)])
+    return scoped_check_summary(df, [(table_name, F.lit(True), c) for c in checks])
+
+
+def scoped_check_summary(df: DataFrame, checks: list[tuple[str, Column, RowCheck]]) -> DataFrame:
+    """Failure counts of checks on ``df`` and on views that are filters of it.
+
+    Each entry is ``(table_name, scope, check)``: the check counts rows inside
+    ``scope`` (the filter that defines the view).  A base table and every view
+    filtered from it are thus checked in one scan.
+    """
+    counts = df.agg(*[F.count_if(scope & c.violates).alias(f"_c{i}") for i, (_, scope, c) in enumerate(checks)])
     rows = F.array(*[
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(c.check_name).alias("check_name"),
+        F.struct(F.lit(table).alias("table_name"), F.lit(c.check_name).alias("check_name"),
                  F.lit(c.column_name).alias("column_name"), F.col(f"_c{i}").cast("long").alias("failures"))
-        for i, c in enumerate(checks)
+        for i, (table, _, c) in enumerate(checks)
     ])
     return counts.select(F.inline(rows))
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from monthwise import settings
+from monthwise.functions import small_dimension
 from monthwise.operators import quality as q
 from monthwise.operators.sinks import write_table
 from monthwise.operators.staging import stage_series
@@ -59,15 +60,46 @@ def row_checks(models: Models) -> dict[str, list[q.RowCheck]]:
     return checks
 
 
+# Views that are filters of a raw table, checked in the raw table's scan.
+STAGED_FROM = {"series_staging": "observations", "survey_staging": "forecast_surveys"}
+
+
+def _raw_scans(models: Models, checks: dict[str, list[q.RowCheck]]) -> list[DataFrame]:
+    """Row checks of the raw tables and their staged views, one scan per raw table.
+
+    The series scan also carries the referential check of staged indicators: it
+    is joined to the size-checked set of catalog indicators on the way.
+    """
+    known = small_dimension(models.indicator_catalog.select("indicator").distinct()
+                            .withColumn("_known", F.lit(True)))
+    obs = models.observations.join(known, "indicator", "left")
+    staged = F.col("value").isNotNull()
+    obs_checks = [("observations", F.lit(True), c) for c in checks["observations"]]
+    obs_checks += [("series_staging", staged, c) for c in checks["series_staging"]]
+    obs_checks.append(("series_staging", staged, q.predicate(
+        "relationships", "indicator", F.col("indicator").isNotNull() & F.col("_known").isNull())))
+    surveys = models.forecast_surveys.withColumn("forecast", F.col("median"))
+    staged_survey = ((F.col("indicator") == settings.FORECAST_INDICATOR)
+                     & (F.col("horizon") == settings.FORECAST_HORIZON) & F.col("median").isNotNull())
+    survey_checks = [("forecast_surveys", F.lit(True), c) for c in checks["forecast_surveys"]]
+    survey_checks += [("survey_staging", staged_survey, c) for c in checks["survey_staging"]]
+    return [q.scoped_check_summary(obs, obs_checks), q.scoped_check_summary(surveys, survey_checks)]
+
+
 def suite_summary(models: Models) -> DataFrame:
-    """Failures per table, check and column for every data test."""
-    parts = [q.row_check_summary(getattr(models, table), table, checks)
-             for table, checks in row_checks(models).items()]
+    """Failures per table, check and column for every data test.
+
+    Each table is scanned once for all of its row checks; staged views are
+    checked inside their raw table's scan.  Uniqueness needs its own grouping.
+    """
+    checks = row_checks(models)
+    raw = {"observations", "forecast_surveys", *STAGED_FROM}
+    parts = _raw_scans(models, checks)
+    parts += [q.row_check_summary(getattr(models, table), table, table_checks)
+              for table, table_checks in checks.items() if table not in raw]
     parts += [q.unique_summary(getattr(models, table), table, cols) for table, cols in UNIQUE]
     parts.append(q.unique_summary(models.observations, "observations", ["series_id", "obs_date"],
                                   "compound_unique"))
-    parts.append(q.count_summary(q.orphans(models.series_staging, models.indicator_catalog, "indicator"),
-                                 "series_staging", "relationships", "indicator"))
     return _union(parts)
 
 
