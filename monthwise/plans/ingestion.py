@@ -138,6 +138,7 @@ def series_incremental_load(spark: SparkSession, base_dir: str, work_dir: str |
     """Load the landed series payloads; returns the whole stored table afterwards."""
     work = work_dir or new_work_dir(spark, "series-load")
     load = load_series_into(spark, base_dir, Warehouse(spark, base_dir).batches, f"{work}/observations")
+    load.result.release()
     return load.table
 
 
@@ -145,6 +146,7 @@ def survey_incremental_load(spark: SparkSession, base_dir: str, work_dir: str |
     """Load the landed survey pages; returns the whole stored table afterwards."""
     work = work_dir or new_work_dir(spark, "survey-load")
     load = load_surveys_into(spark, base_dir, Warehouse(spark, base_dir).pages, f"{work}/forecast_surveys")
+    load.result.release()
     return load.table
 
 
@@ -231,8 +233,11 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
         F.when(F.col("accepted") == F.lit(False), F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
         F.coalesce("passed", F.lit(False)).alias("gate_passed"),
     )
+    out = out.checkpoint(eager=True)
     signals = gate.where(F.col("passed")).select("economy_id", "run_date")
     append_rows(signals, f"{work}/refresh_signals")
+    series.result.release()
+    surveys.result.release()
     return out
 
 

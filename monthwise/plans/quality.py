@@ -13,7 +13,7 @@ from monthwise.operators.sinks import write_table
 from monthwise.operators.staging import stage_series
 from monthwise.plans import marts
 from monthwise.plans.models import Models, warehouse_models
-from monthwise.session import new_work_dir
+from monthwise.session import ensure_checkpoint_dir, new_work_dir
 from monthwise.sources.tables import Warehouse
 
 # Columns each model declares non-null.
@@ -103,8 +103,9 @@ def suite_summary(models: Models) -> DataFrame:
     return _union(parts)
 
 
-def _models(spark: SparkSession, base_dir: str, as_of: str | None) -> Models:
-    return warehouse_models(Warehouse(spark, base_dir), settings.as_of_of(spark, as_of))
+def _models(spark: SparkSession, base_dir: str, as_of: str | None, persist: bool = False) -> Models:
+    """The model graph; single-action jobs leave sharing to exchange reuse."""
+    return warehouse_models(Warehouse(spark, base_dir), settings.as_of_of(spark, as_of), persist)
 
 
 def quality_suite(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
@@ -197,7 +198,8 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
     found.  A failing check reports; it never changes a model's rows.
     """
     out = out_dir or new_work_dir(spark, "marts")
-    models = _models(spark, base_dir, as_of)
+    ensure_checkpoint_dir(spark)
+    models = _models(spark, base_dir, as_of, persist=True)
     published = {
         "macro_panel": marts.present(models.macro_panel, ["economy_id", "month"], marts.PANEL_COLUMNS),
         "trend_moving_averages": marts.present(models.trend_moving_averages, ["economy_id", "month"],
@@ -217,5 +219,7 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
         .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name in MODEL_NAMES
     ])
-    return counts.join(failures, "model", "left").select(
-        "model", "rows", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+    summary = counts.join(failures, "model", "left").select(
+        "model", "rows", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")).checkpoint(eager=True)
+    models.release()
+    return summary
