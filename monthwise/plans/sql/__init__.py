@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file computes one job's published result over the
 warehouse tables registered as views under their table names.  A file may use
-another file's query as a subquery by writing ``{{name}}``.  The test suite
+another file's query as a subquery by writing ``{{name}}``; files starting
+with ``_`` are such shared parts and state no job of their own.  The test suite
 runs these statements in DuckDB and compares them with the Spark jobs.
 Rounding half away from zero of a DOUBLE goes through ``DECIMAL(38,9)`` so that
 binary noise at a tie does not decide the result.
@@ -25,5 +26,9 @@ def _expand(name: str, seen: tuple[str, ...] = ()) -> str:
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name to a self-contained DuckDB statement."""
-    return {p.stem: _expand(p.stem) for p in sorted(_HERE.glob("*.sql"))}
+    """Query name to a self-contained DuckDB statement.
+
+    Files whose name starts with ``_`` are shared parts, only used through
+    ``{{name}}``.
+    """
+    return {p.stem: _expand(p.stem) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}

@@ -42,8 +42,7 @@ def _norm(v):
 
 
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)),
-                  key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return [tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)]
 
 
 def differences(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rel: float = 1e-9,
