@@ -36,6 +36,18 @@ class Models:
     def release(self) -> None:
         self.aligned_monthly.unpersist()
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every model as a temporary view, for ``spark.sql`` users.
+
+        Staging and intermediate models are views in the warehouse; registering
+        them keeps them lazy, and Catalyst inlines them into each query.
+        """
+        names = []
+        for name, frame in self.__dict__.items():
+            frame.createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
 
 def build_models(observations: DataFrame, surveys: DataFrame, catalog: DataFrame, as_of: str,
                  persist: bool = True) -> Models:

@@ -208,8 +208,10 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
             "economy_id", "year", "indicator", "months_scored", F.col("mean_abs_error").cast("double"),
             F.col("mean_abs_error_pct").cast("double")),
     }
+    order = {"macro_panel": ["economy_id", "month"], "trend_moving_averages": ["economy_id", "month"],
+             "forecast_accuracy": ["economy_id", "year", "indicator"]}
     for name, frame in published.items():
-        write_table(frame, f"{out}/{name}")
+        write_table(frame, f"{out}/{name}", sort_within=order[name])
     written = {name: spark.read.parquet(f"{out}/{name}") for name in published}
     tested = Models(**{**models.__dict__, **written})
     summary = suite_summary(tested).where(F.col("table_name").isin(*MODEL_NAMES))

@@ -124,3 +124,12 @@ def test_page_chain_of_exactly_two_thousand(spark):
     assert (chain.pages, chain.items, chain.last_skip, chain.complete) == (3, 2000, 2000, True)
     broken = spark.createDataFrame([_page(1, 1, full, 0), _page(3, 1, '{"value":[]}', 2000)], schemas.SURVEY_PAGES)
     assert loading.page_chains(broken).collect()[0].complete is False
+
+
+def test_series_resume_dates_backfill_a_new_series(spark):
+    registry = spark.createDataFrame([(1, 1, "ipca", "inflacao", "monthly", True, RUN),
+                                      (2, 1, "ipca15", "inflacao", "monthly", True, RUN)], schemas.SERIES_REGISTRY)
+    obs = spark.createDataFrame([(1, 1, "ipca", "inflacao", dt.date(2026, 11, 1), None, RUN)], schemas.OBSERVATIONS)
+    got = {r.series_id: (r.resume_date, r.is_backfill)
+           for r in planning.series_resume_dates(registry, obs, "2026-12-15").collect()}
+    assert got == {1: (dt.date(2026, 11, 1), False), 2: (dt.date(2016, 1, 1), True)}

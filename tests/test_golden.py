@@ -90,3 +90,10 @@ def test_accuracy_zero_forecast(spark):
     assert len(acc) == 1
     assert acc[0].months_scored == 2
     assert float(acc[0].mean_abs_error) == 3.00 and float(acc[0].mean_abs_error_pct) == 25.00
+
+
+def test_models_as_sql_views(spark, models):
+    names = models.register_views("fixture_")
+    assert "fixture_macro_panel" in names
+    got = spark.sql("select count(*) as n from fixture_macro_panel where ipca_yoy = 0").collect()[0].n
+    assert got == 6
