@@ -16,11 +16,6 @@ def _window(keys: list[str], order: str = "month") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def lagged_change(x: str, periods: int, keys: list[str], order: str = "month"):
-    """Percent change of ``x`` against the row ``periods`` rows earlier."""
-    return percent_change(F.col(x), F.lag(F.col(x), periods).over(_window(keys, order)))
-
-
 def with_changes(df: DataFrame, keys: list[str], changes: dict[str, tuple[str, int]]) -> DataFrame:
     """Add percent-change columns: ``{name: (column, periods)}``.
 
