@@ -152,16 +152,16 @@ def survey_incremental_load(spark: SparkSession, base_dir: str, work_dir: str |
 
 # --- gate -----------------------------------------------------------------------------------------------------------
 
-def quality_gate(report: DataFrame, inserted: DataFrame, stored_before: DataFrame, registry: DataFrame,
-                 batches: DataFrame) -> DataFrame:
-    """Coverage gate per economy and run.
+def quality_gate(report: DataFrame, inserted: DataFrame, stored_before: DataFrame, registry: DataFrame) -> DataFrame:
+    """Coverage gate per economy and run with landed series payloads.
 
     Passes when the economy's accepted series units of the run sent rows and
     every group in which it has an active series holds stored data after that
-    run's load.  Insert rows carry ``run_date``; stored rows count from the
+    run's load.  ``report`` has one row per unit (economy, group, run) with a
+    counted payload; insert rows carry ``run_date``; stored rows count from the
     start.
     """
-    economy_runs = batches.select("economy_id", F.to_date("requested_at").alias("run_date")).distinct()
+    economy_runs = report.select("economy_id", "run_date").distinct()
     required = registry.where(F.col("active")).select("economy_id", "series_group").distinct()
     available = (
         stored_before.select("economy_id", "series_group").distinct()
@@ -191,7 +191,7 @@ def ingestion_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage gate per economy and run of the landed series payloads."""
     wh = Warehouse(spark, base_dir)
     result = loading.load_series(wh.observations, wh.batches)
-    return quality_gate(result.report, result.inserted, wh.observations, wh.registry, wh.batches)
+    return quality_gate(result.report, result.inserted, wh.observations, wh.registry)
 
 
 def run_dates(batches: DataFrame, pages: DataFrame) -> list:
@@ -213,7 +213,7 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     work = work_dir or new_work_dir(spark, "daily-ingestion")
     series = load_series_into(spark, base_dir, wh.batches, f"{work}/observations")
     surveys = load_surveys_into(spark, base_dir, wh.pages, f"{work}/forecast_surveys")
-    gate = quality_gate(series.result.report, series.result.inserted, wh.observations, wh.registry, wh.batches)
+    gate = quality_gate(series.result.report, series.result.inserted, wh.observations, wh.registry)
 
     runs = run_dates(wh.batches, wh.pages)
     run_col = F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_date")

@@ -102,7 +102,7 @@ def test_gate_fails_without_rows_or_with_an_empty_group(spark):
     stored = _stored(spark, [(1, dt.date(2020, 1, 1), "0.5")])
     batch = _batch(spark, [(1, 1, RUN, 1, "[]", RUN)])
     result = loading.load_series(stored, batch)
-    gate = ingestion.quality_gate(result.report, result.inserted, stored, registry, batch).collect()[0]
+    gate = ingestion.quality_gate(result.report, result.inserted, stored, registry).collect()[0]
     assert gate.series_sent == 0 and gate.empty_groups == ["cambio"] and gate.passed is False
 
 
