@@ -8,6 +8,7 @@ from monthwise.functions.rates import (
     annualize_daily_rate,
     compound_factor,
     compounded_rate,
+    exact_mean,
     month_start,
     percent_change,
     percent_change_double,
@@ -21,6 +22,7 @@ __all__ = [
     "annualize_daily_rate",
     "compound_factor",
     "compounded_rate",
+    "exact_mean",
     "month_start",
     "percent_change",
     "percent_change_double",

@@ -12,6 +12,8 @@ Rounding is half away from zero, as in decimal arithmetic.  Two regimes:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Places used to strip binary noise before a double is rounded to its scale.
@@ -42,6 +44,21 @@ def round_double(c, scale: int) -> Column:
     return F.round(F.round(_col(c).cast("double"), _NOISE_PLACES), scale)
 
 
+def exact_mean(c, scale: int = 4) -> Column:
+    """Aggregate: the unweighted mean of a DECIMAL column with ``scale`` places.
+
+    Equal to ``avg`` over the value widened by four places (a DECIMAL with 12
+    places for 4-place inputs), but the sum runs over the values' integer units
+    as ``LONG``, which stays in the fast primitive path of the aggregate, where
+    a DECIMAL sum this wide would fall back to arbitrary-precision arithmetic.
+    Only the final quotient is computed in DECIMAL.  NULLs are skipped; an
+    all-NULL group gives NULL.
+    """
+    units = (_col(c) * F.lit(10 ** scale)).cast("long")
+    quotient = F.try_divide(F.sum(units).cast("decimal(22,0)"), F.count(units).cast("decimal(10,0)"))
+    return (quotient * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(20,{scale + 8})")
+
+
 def to_double(c) -> Column:
     return _col(c).cast("double")
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from monthwise import schemas, settings
-from monthwise.functions import annualize_daily_rate, month_start, small_dimension
+from monthwise import settings
+from monthwise.functions import annualize_daily_rate, exact_mean, month_start, small_dimension
 from monthwise.operators.windows import forward_compounded, trailing_compounded
 
 
@@ -30,7 +30,7 @@ def monthly_summary(staged: DataFrame, catalog: DataFrame, key: str = "series_id
             F.max("economy_id").alias("economy_id"),
             F.max("indicator").alias("indicator"),
             F.count(F.lit(1)).alias("n_points"),
-            F.avg(F.col("value").cast(schemas.MEAN_INPUT_TYPE)).alias("mean_value"),
+            exact_mean(F.col("value")).alias("mean_value"),
             F.max("obs_date").alias("last_date"),
             F.max_by("value", "obs_date").alias("last_value"),
         )
@@ -60,7 +60,7 @@ def pivot_monthly(staged: DataFrame, keys: list[str], rules: dict[str, str] | No
     for indicator, rule in rules.items():
         hit = F.col("indicator") == indicator
         if rule == "mean":
-            aggregates.append(F.avg(F.when(hit, F.col("value").cast(schemas.MEAN_INPUT_TYPE))).alias(indicator))
+            aggregates.append(exact_mean(F.when(hit, F.col("value"))).alias(indicator))
         elif rule == "last":
             aggregates.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("obs_date"))).alias(indicator))
         else:

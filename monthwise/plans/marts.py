@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from monthwise import settings
-from monthwise.functions import annualize_daily_rate, month_start
+from monthwise.functions import annualize_daily_rate, exact_mean, month_start
 from monthwise.operators import forecast, monthly, staging, windows
 from monthwise.operators.sinks import refresh_partitioned_table, write_table
 from monthwise.sources.tables import Warehouse
@@ -191,7 +191,7 @@ def annualized_overnight_rate(spark: SparkSession, base_dir: str,
     obs = Warehouse(spark, base_dir).observations
     daily = obs.where((F.col("indicator") == "selic_diaria") & F.col("value").isNotNull())
     monthly_mean = daily.groupBy("economy_id", month_start("obs_date").alias("month")).agg(
-        F.avg(F.col("value").cast("decimal(16,8)")).alias("mean_daily_rate"))
+        exact_mean(F.col("value")).alias("mean_daily_rate"))
     return monthly_mean.select("economy_id", "month", F.col("mean_daily_rate").cast("double"),
                                annualize_daily_rate(F.col("mean_daily_rate"), business_days).alias("annualized_rate"))
 

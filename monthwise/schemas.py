@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 VALUE_TYPE = T.DecimalType(12, 4)
-# Monthly means are computed on values widened to this type, so the average
-# keeps twelve decimal places.
-MEAN_INPUT_TYPE = T.DecimalType(16, 8)
 
 INDICATOR_CATALOG = T.StructType([
     T.StructField("indicator", T.StringType()),
