@@ -1,31 +1,4 @@
 -- The stored observations after loading every accepted unit of the landed payloads.
-with d as (select * from {{_counted_series_points}}),
-violations as (
-    select economy_id, series_group, run_date from d
-    where error is not null or (position is not null and (not coalesce(series_id > 0, false) or indicator is null))
-),
-points as (
-    select * from d
-    where position is not null
-      and not exists (select 1 from violations v where v.economy_id = d.economy_id
-                      and v.series_group = d.series_group and v.run_date = d.run_date)
-),
-fresh as (
-    select * from points p
-    where not exists (select 1 from observations o where o.series_id = p.series_id and o.obs_date = p.obs_date)
-),
-winners as (
-    select * from fresh
-    qualify row_number() over (partition by series_id, obs_date order by run_date, landed_at, batch_id, position) = 1
-),
-load_times as (
-    select cast(requested_at as date) as run_date, max(landed_at) as load_time
-    from (select * from series_batches
-          qualify row_number() over (partition by series_id, window_start, window_end, cast(requested_at as date)
-                                     order by attempt desc, batch_id desc) = 1)
-    group by 1
-)
 select series_id, economy_id, indicator, series_group, obs_date, value, ingested_at from observations
 union all
-select w.series_id, w.economy_id, w.indicator, w.series_group, w.obs_date, w.value, l.load_time
-from winners w join load_times l on l.run_date = w.run_date
+select series_id, economy_id, indicator, series_group, obs_date, value, ingested_at from {{_series_inserts}}

@@ -1,9 +1,4 @@
 -- Contract violations of the counted survey pages (highest attempt per economy, run and offset).
-with d as (
-    select * from {{_decoded_survey_items}}
-    qualify dense_rank() over (partition by economy_id, run_date, page_skip
-                               order by attempt desc, request_id desc) = 1
-)
 select request_id, position, economy_id, run_date, error as failure
-from d
+from {{_counted_survey_items}}
 where error in ('bad_body', 'no_date') or (error = 'no_median' and coalesce(canonical, false))

@@ -1,37 +1,4 @@
 -- The stored forecast surveys after loading every accepted economy-run of the landed pages.
-with d as (
-    select * from {{_decoded_survey_items}}
-    qualify dense_rank() over (partition by economy_id, run_date, page_skip
-                               order by attempt desc, request_id desc) = 1
-),
-rejected as (
-    select distinct economy_id, run_date from d
-    where error in ('bad_body', 'no_date') or (error = 'no_median' and coalesce(canonical, false))
-),
-kept as (
-    select * from d
-    where error is null and canonical
-      and not exists (select 1 from rejected r where r.economy_id = d.economy_id and r.run_date = d.run_date)
-),
-fresh as (
-    select * from kept k
-    where not exists (select 1 from forecast_surveys s where s.economy_id = k.economy_id and s.indicator = 'ipca'
-                      and s.horizon = '12m' and s.survey_date = k.survey_date)
-),
-winners as (
-    select * from fresh
-    qualify row_number() over (partition by economy_id, survey_date
-                               order by run_date, requested_at, request_id, position) = 1
-),
-load_times as (
-    select run_date, max(requested_at) as load_time
-    from (select *, cast(requested_at as date) as run_date from survey_pages
-          qualify row_number() over (partition by economy_id, cast(requested_at as date), page_skip
-                                     order by attempt desc, request_id desc) = 1)
-    group by 1
-)
 select economy_id, indicator, horizon, survey_date, median, mean, respondents, ingested_at from forecast_surveys
 union all
-select w.economy_id, 'ipca', '12m', w.survey_date, try_cast(w.median as decimal(12, 4)),
-       try_cast(w.mean as decimal(12, 4)), w.respondents, l.load_time
-from winners w join load_times l on l.run_date = w.run_date
+select economy_id, indicator, horizon, survey_date, median, mean, respondents, ingested_at from {{_survey_inserts}}
