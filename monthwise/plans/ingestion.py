@@ -17,7 +17,7 @@ from monthwise.operators.sinks import append_rows
 from monthwise.session import ensure_checkpoint_dir, new_work_dir
 from monthwise.sources import catalog as catalog_source
 from monthwise.sources import payloads, planning
-from monthwise.sources.tables import Warehouse, read_table
+from monthwise.sources.tables import Warehouse, existing_folders, read_table
 
 
 # --- decode and contract reports ----------------------------------------------------------------------------------
@@ -98,6 +98,11 @@ def series_of_group(spark: SparkSession, base_dir: str, group: str = "juros") ->
 
 # --- loads ----------------------------------------------------------------------------------------------------------
 
+def _stored_paths(spark: SparkSession, extra_stored: list[str] | None, appended_path: str) -> list[str]:
+    paths = [p for p in (extra_stored or []) if p != appended_path]
+    return paths + existing_folders(spark, [appended_path])
+
+
 @dataclass
 class SeriesLoad:
     table: DataFrame
@@ -110,27 +115,29 @@ def load_series_into(spark: SparkSession, base_dir: str, batches: DataFrame, app
     """Load landed series payloads into the stored observations.
 
     The stored table is the warehouse's ``observations`` plus the Parquet
-    folders in ``extra_stored``; new rows are appended to ``appended_path``.
-    Returns the stored table as it is afterwards.
+    folders in ``extra_stored`` plus ``appended_path`` itself once it exists;
+    new rows are appended to ``appended_path``.  Because the target folder
+    counts as stored, retrying a load into it appends nothing twice.  Returns
+    the stored table as it is afterwards.
     """
     ensure_checkpoint_dir(spark)
-    paths = list(extra_stored or [])
+    paths = _stored_paths(spark, extra_stored, appended_path)
     stored = read_table(spark, base_dir, "observations", *paths)
     result = loading.load_series(stored, batches).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
-    table = read_table(spark, base_dir, "observations", *paths, appended_path)
+    table = read_table(spark, base_dir, "observations", *_stored_paths(spark, extra_stored, appended_path))
     return SeriesLoad(table, result, appended_path)
 
 
 def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appended_path: str,
                       extra_stored: list[str] | None = None) -> SeriesLoad:
-    """Load landed survey pages into the stored forecast surveys."""
+    """Load landed survey pages into the stored forecast surveys (retries append nothing twice)."""
     ensure_checkpoint_dir(spark)
-    paths = list(extra_stored or [])
+    paths = _stored_paths(spark, extra_stored, appended_path)
     stored = read_table(spark, base_dir, "forecast_surveys", *paths)
     result = loading.load_surveys(stored, pages).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
-    table = read_table(spark, base_dir, "forecast_surveys", *paths, appended_path)
+    table = read_table(spark, base_dir, "forecast_surveys", *_stored_paths(spark, extra_stored, appended_path))
     return SeriesLoad(table, result, appended_path)
 
 

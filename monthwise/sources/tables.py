@@ -16,6 +16,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def existing_folders(spark: SparkSession, folders: list[str]) -> list[str]:
+    """The folders of ``folders`` that exist (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(conf).exists(path):
+            found.append(folder)
+    return found
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, *extra_paths: str) -> DataFrame:
     """Read table ``name`` from a warehouse folder with its declared schema.
 

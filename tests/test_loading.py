@@ -138,3 +138,13 @@ def test_unit_with_only_empty_payloads_is_reported(spark):
     batch = _batch(spark, [(1, 7, RUN, 1, "[]", RUN)])
     report = loading.load_series(stored, batch).report.collect()
     assert [(r.rows_sent, r.rows_inserted, r.accepted) for r in report] == [(0, 0, True)]
+
+
+def test_retrying_a_load_into_the_same_folder_appends_nothing_twice(spark, small_dir, scratch):
+    batches = read_table(spark, small_dir, "series_batches")
+    first = ingestion.load_series_into(spark, small_dir, batches, f"{scratch}/obs")
+    n = spark.read.parquet(f"{scratch}/obs").count()
+    again = ingestion.load_series_into(spark, small_dir, batches, f"{scratch}/obs")
+    assert spark.read.parquet(f"{scratch}/obs").count() == n
+    assert again.table.count() == first.table.count()
+    assert quality.repeated_keys(again.table, KEY).count() == 0
