@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from monthwise import settings
 from monthwise.functions import small_dimension
 from monthwise.operators import quality as q
 from monthwise.operators.sinks import write_table
-from monthwise.operators.staging import stage_series
+from monthwise.operators.staging import stage_series, union_all
 from monthwise.plans import marts
 from monthwise.plans.models import Models, warehouse_models
 from monthwise.session import ensure_checkpoint_dir, new_work_dir
@@ -39,10 +37,6 @@ UNIQUE = [
 MODEL_NAMES = ["aligned_monthly", "forecast_vs_actual", "macro_panel", "trend_moving_averages", "forecast_accuracy"]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def row_checks(models: Models) -> dict[str, list[q.RowCheck]]:
     """All single-row rules of each table, evaluated in one scan per table."""
     checks = {name: [q.not_null(c) for c in cols] for name, cols in NOT_NULL.items()}
@@ -100,7 +94,7 @@ def suite_summary(models: Models) -> DataFrame:
     parts += [q.unique_summary(getattr(models, table), table, cols) for table, cols in UNIQUE]
     parts.append(q.unique_summary(models.observations, "observations", ["series_id", "obs_date"],
                                   "compound_unique"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def _models(spark: SparkSession, base_dir: str, as_of: str | None, persist: bool = False) -> Models:
@@ -116,13 +110,13 @@ def quality_suite(spark: SparkSession, base_dir: str, as_of: str | None = None)
 def not_null_violations(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """NULL counts of every declared non-null column across the layers."""
     models = _models(spark, base_dir, as_of)
-    return _union([q.null_counts(getattr(models, t), t, cols) for t, cols in NOT_NULL.items()])
+    return union_all([q.null_counts(getattr(models, t), t, cols) for t, cols in NOT_NULL.items()])
 
 
 def unique_violations(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Key values occurring more than once in tables with a unique key."""
     models = _models(spark, base_dir, as_of)
-    return _union([q.unique_violations(getattr(models, t), t, cols) for t, cols in UNIQUE])
+    return union_all([q.unique_violations(getattr(models, t), t, cols) for t, cols in UNIQUE])
 
 
 def observation_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +133,7 @@ def accepted_values_violations(spark: SparkSession, base_dir: str, as_of: str |
         bad = getattr(models, table).where(F.col("indicator").isNotNull() & ~F.col("indicator").isin(*accepted))
         parts.append(bad.groupBy(F.col("indicator").alias("value")).agg(F.count(F.lit(1)).alias("occurrences"))
                      .select(F.lit(table).alias("table_name"), "value", "occurrences"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def orphan_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +210,7 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
     tested = Models(**{**models.__dict__, **written})
     summary = suite_summary(tested).where(F.col("table_name").isin(*MODEL_NAMES))
     failures = summary.groupBy(F.col("table_name").alias("model")).agg(F.sum("failures").alias("failures"))
-    counts = _union([
+    counts = union_all([
         (written[name] if name in written else getattr(models, name))
         .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name in MODEL_NAMES
