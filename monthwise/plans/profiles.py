@@ -11,17 +11,22 @@ from monthwise.sources.tables import Warehouse
 
 
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Span, row and NULL counts and months covered of every registered series."""
+    """Span, row and NULL counts and months covered of every registered series.
+
+    One scan: points are first reduced to one row per series and month (with
+    map-side partial aggregation), then rolled up per series, so the distinct
+    month count needs no second pass over the points.
+    """
     wh = Warehouse(spark, base_dir)
-    obs = wh.observations
-    monthly = (obs.where(F.col("value").isNotNull())
-               .groupBy("series_id", month_start("obs_date").alias("month")).agg(F.lit(1).alias("_one"))
-               .groupBy("series_id").agg(F.count(F.lit(1)).alias("n_months")))
-    totals = obs.groupBy("series_id").agg(
+    per_month = wh.observations.groupBy("series_id", month_start("obs_date").alias("month")).agg(
         F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_null"))
-    out = (wh.registry.select("series_id", "economy_id", "indicator", "active")
-           .join(totals, "series_id", "left").join(monthly, "series_id", "left"))
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.count(F.col("value")).alias("n_values"))
+    totals = per_month.groupBy("series_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"),
+        F.count_if(F.col("n_values") > 0).alias("n_months"))
+    out = wh.registry.select("series_id", "economy_id", "indicator", "active").join(totals, "series_id", "left")
     return out.select("series_id", "economy_id", "indicator", "active", "first_date", "last_date",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_null", "n_months")])
 
