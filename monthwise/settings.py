@@ -2,7 +2,7 @@
 
 Dates that drive a computation are parameters of every operator.  The job-level
 defaults below describe the bundled warehouse snapshot: its reporting date, the
-moment freshness is judged, and the reference constants of the indicator maths.
+moment freshness is graded, and the standard constants of the indicator maths.
 Override them per call, or for a whole session through the Spark conf keys
 ``monthwise.as_of`` and ``monthwise.now``.
 """

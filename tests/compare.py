@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference result."""
+"""Comparison of a Spark result with the DuckDB result of the SQL that states it."""
 
 from __future__ import annotations
 
