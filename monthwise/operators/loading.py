@@ -102,7 +102,7 @@ def run_load_times(counted: DataFrame, stamp: str) -> DataFrame:
     return counted.groupBy("run_date").agg(F.max(stamp).alias("load_time"))
 
 
-def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str], date: str | None = None) -> DataFrame:
     """Candidate rows whose key is not stored yet.
 
     The stored table can be vast and the candidates are one landing's worth,
@@ -110,10 +110,19 @@ def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str]) -> Dat
     semi-join whose small side AQE broadcasts once it has measured it; a
     larger landing falls back to a shuffle join), and only that cut is
     anti-joined.  The stored table is scanned for its key columns only and is
-    not shuffled whole while the landing stays small.
+    not shuffled whole while the landing stays small.  With ``date`` (a key
+    column), the scan is first bounded by the candidates' date range, read as
+    one summary row, so Parquet statistics or date partitions skip history that
+    cannot match.
     """
+    keys = stored.select(*key)
+    if date is not None:
+        lo, hi = candidates.agg(F.min(date), F.max(date)).first()
+        if lo is None:
+            return candidates
+        keys = keys.where(F.col(date).between(F.lit(lo), F.lit(hi)))
     wanted = candidates.select(*key).distinct()
-    present = stored.select(*key).join(wanted, key, "left_semi")
+    present = keys.join(wanted, key, "left_semi")
     return candidates.join(present, key, "left_anti")
 
 
@@ -173,7 +182,7 @@ def _series_from_decoded(stored: DataFrame, counted: DataFrame, decoded: DataFra
     points = (decoded.where(F.col("position").isNotNull())
               .join(accepted.withColumn("_ok", F.lit(True)), SERIES_UNIT, "left"))
     sendable = points.where(F.col("_ok")).drop("_ok")
-    fresh = absent_keys(sendable, stored, SERIES_KEY)
+    fresh = absent_keys(sendable, stored, SERIES_KEY, "obs_date")
     winners = pick_one(fresh, SERIES_KEY, ["run_date", "landed_at", "batch_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "landed_at"), "run_date", "left")
@@ -253,7 +262,7 @@ def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
         F.col("respondents").cast("int").alias("respondents"),
         "run_date", "requested_at", "request_id", "position",
     )
-    fresh = absent_keys(rows, stored, SURVEY_KEY)
+    fresh = absent_keys(rows, stored, SURVEY_KEY, "survey_date")
     winners = pick_one(fresh, SURVEY_KEY, ["run_date", "requested_at", "request_id", "position"])
     inserted = (
         winners.join(run_load_times(counted, "requested_at"), "run_date", "left")

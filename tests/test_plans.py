@@ -1,5 +1,6 @@
 """Physical plans: keyed operators stay distributed, JVM-side and pruned."""
 
+from monthwise.operators import loading
 from monthwise.plans import marts
 from monthwise.sources.tables import Warehouse
 
@@ -26,3 +27,12 @@ def test_staging_pushes_the_value_filter(spark, small_dir):
     obs = Warehouse(spark, small_dir).observations
     plan = _plan(marts.staging.stage_series(obs))
     assert "IsNotNull(value)" in plan
+
+
+def test_load_bounds_the_stored_key_scan_by_date(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    result = loading.load_series(wh.observations, wh.batches)
+    plan = _plan(result.inserted)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "observations" in line]
+    assert scans and all("obs_date" in s and "GreaterThanOrEqual(obs_date" in s for s in scans)
+    assert all("value" not in s.split("ReadSchema")[1] for s in scans)
