@@ -145,17 +145,13 @@ class LoadResult:
                             self.inserted_unit)
 
     def materialised(self) -> "LoadResult":
-        """The same result with decoded payloads cached and inserts checkpointed.
-
-        A load feeds several actions (append, report, gate).  Caching the decoded
-        payloads keeps them from being parsed again for each one (the cache is
-        matched by plan, so every frame built on them uses it), and the inserts
-        are checkpointed to the shared folder so the append and the report see
-        the very same rows.  An executor loss recomputes a lost cache block from
-        lineage; the checkpoint is not lost with it.
+        """The same result with inserts and violations checkpointed.
+
+        A load feeds several actions (append, report, gate); checkpointing to the
+        shared folder makes the append and the report see the very same rows,
+        and an executor loss does not lose them.  Build the load with
+        ``cache=True`` so the payloads are not decoded again for each action.
         """
-        self.counted.persist()
-        self.decoded.persist()
         return LoadResult(self.counted, self.decoded, self.violations.checkpoint(eager=True), self.sent,
                           self.inserted.checkpoint(eager=True), self.unit, self.inserted_unit)
 
@@ -164,15 +160,29 @@ class LoadResult:
         self.counted.unpersist()
 
 
-def load_series(stored: DataFrame, batches: DataFrame) -> LoadResult:
+def _cached(counted: DataFrame, decoded: DataFrame, cache: bool) -> tuple[DataFrame, DataFrame]:
+    """Cache the counted and decoded payloads when the load feeds several actions.
+
+    The cache is matched by plan, so every frame built on them uses it, and the
+    payloads are parsed once.  A lost block is recomputed from lineage.
+    """
+    if cache:
+        counted.persist()
+        decoded.persist()
+    return counted, decoded
+
+
+def load_series(stored: DataFrame, batches: DataFrame, cache: bool = False) -> LoadResult:
     """Plan the insert-if-absent load of landed series payloads.
 
     ``inserted`` holds the new rows in stored-table layout plus ``run_date``;
     ``report`` has per economy, group and run: ``rows_sent`` (points of an
     accepted unit, 0 when rejected), ``rows_inserted`` and ``accepted``.
+    With ``cache`` the payloads are decoded once for all uses (call
+    ``release`` afterwards).
     """
     counted = counted_batches(batches)
-    decoded = decode_counted_series(counted)
+    counted, decoded = _cached(counted, decode_counted_series(counted), cache)
     return _series_from_decoded(stored, counted, decoded)
 
 
@@ -239,7 +249,7 @@ def survey_violations(decoded: DataFrame) -> DataFrame:
                                      F.col("error").alias("failure"))
 
 
-def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
+def load_surveys(stored: DataFrame, pages: DataFrame, cache: bool = False) -> LoadResult:
     """Plan the insert-if-absent load of landed survey pages.
 
     Canonical answers of accepted economy-runs become rows tagged with the
@@ -248,7 +258,7 @@ def load_surveys(stored: DataFrame, pages: DataFrame) -> LoadResult:
     position wins, unless the key is already stored.
     """
     counted = counted_pages(pages)
-    decoded = decode_counted_survey(counted)
+    counted, decoded = _cached(counted, decode_counted_survey(counted), cache)
     violations = survey_violations(decoded)
     accepted = accepted_units(counted, violations, SURVEY_UNIT)
     kept = (payloads.canonical_answers(decoded)

@@ -123,7 +123,7 @@ def load_series_into(spark: SparkSession, base_dir: str, batches: DataFrame, app
     ensure_checkpoint_dir(spark)
     paths = _stored_paths(spark, extra_stored, appended_path)
     stored = read_table(spark, base_dir, "observations", *paths)
-    result = loading.load_series(stored, batches).materialised()
+    result = loading.load_series(stored, batches, cache=True).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
     table = read_table(spark, base_dir, "observations", *_stored_paths(spark, extra_stored, appended_path))
     return SeriesLoad(table, result, appended_path)
@@ -135,7 +135,7 @@ def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appe
     ensure_checkpoint_dir(spark)
     paths = _stored_paths(spark, extra_stored, appended_path)
     stored = read_table(spark, base_dir, "forecast_surveys", *paths)
-    result = loading.load_surveys(stored, pages).materialised()
+    result = loading.load_surveys(stored, pages, cache=True).materialised()
     append_rows(result.inserted.drop("run_date"), appended_path)
     table = read_table(spark, base_dir, "forecast_surveys", *_stored_paths(spark, extra_stored, appended_path))
     return SeriesLoad(table, result, appended_path)
