@@ -208,6 +208,14 @@ def run_dates(batches: DataFrame, pages: DataFrame) -> list:
     return sorted(r.run_date for r in runs.collect())
 
 
+def emit_signals(spark: SparkSession, signals: DataFrame, path: str) -> None:
+    """Append refresh signals that are not there yet, so a retried run emits each once."""
+    existing = existing_folders(spark, [path])
+    if existing:
+        signals = signals.join(spark.read.parquet(path), ["economy_id", "run_date"], "left_anti")
+    append_rows(signals.checkpoint(eager=True), path)
+
+
 def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole daily ingestion: every group and the survey for every run.
 
@@ -242,7 +250,7 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     )
     out = out.checkpoint(eager=True)
     signals = gate.where(F.col("passed")).select("economy_id", "run_date")
-    append_rows(signals, f"{work}/refresh_signals")
+    emit_signals(spark, signals, f"{work}/refresh_signals")
     series.result.release()
     surveys.result.release()
     return out

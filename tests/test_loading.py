@@ -148,3 +148,11 @@ def test_retrying_a_load_into_the_same_folder_appends_nothing_twice(spark, small
     assert spark.read.parquet(f"{scratch}/obs").count() == n
     assert again.table.count() == first.table.count()
     assert quality.repeated_keys(again.table, KEY).count() == 0
+
+
+def test_refresh_signals_are_emitted_once(spark, scratch):
+    signals = spark.createDataFrame([(1, dt.date(2026, 12, 14)), (2, dt.date(2026, 12, 15))],
+                                    "economy_id long, run_date date")
+    ingestion.emit_signals(spark, signals, f"{scratch}/signals")
+    ingestion.emit_signals(spark, signals, f"{scratch}/signals")
+    assert spark.read.parquet(f"{scratch}/signals").count() == 2
