@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # White space next to white space, or at either end of a text, may join into one token; elsewhere words are independent.
 BLANK = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 JOINED = rf"^{BLANK}|{BLANK}$|{BLANK}{BLANK}|\x01"
-CACHED_WORDS = 300_000
-WORDS_PER_CALL = 4096
+# Words whose ids are remembered; when there are more, the first ones stay, which are the most frequent.
+CACHED_WORDS = 500_000
+FREQUENT_WORDS = 150_000
+WORDS_PER_CALL = 256
 
 
 class WordEncoder:
@@ -73,7 +76,7 @@ class WordEncoder:
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), FREQUENT_WORDS))
         self.known |= {"": b"", "\n": np.array([self.line_break], self.kind).tobytes()}
         self.learn([word for word in words if word not in self.known])
         found = [self.known[word] for word in words]
