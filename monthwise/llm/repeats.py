@@ -25,6 +25,8 @@ ANCHOR = 16
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 32768
 SEGMENTS_PER_TASK = 20_000
+# Bytes of text handled at once; about ten numbers are held for each.
+SLICE_BYTES = 4 << 20
 LOW_BITS = np.uint64((1 << 32) - 1)
 
 
@@ -75,7 +77,7 @@ def repeated_anchors(documents: DataFrame) -> tuple[np.ndarray, int]:
     """A bitmap of the anchors that more than one segment has, and how many segments those are."""
 
     def read(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([signed(segments(batch.column(1))[5])], ["anchor"])
 
     counted = documents.mapInArrow(read, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -123,7 +125,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     tasks = total // SEGMENTS_PER_TASK + 1
 
     def cut(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             raw, ends, text, first, count, anchor, content = segments(batch.column(1))
             bit = anchor & np.uint64(FILTER_BITS - 1)
             kept = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)

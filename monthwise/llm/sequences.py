@@ -192,7 +192,7 @@ def read_documents(files: DataFrame, key_type: str = "long") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([listed["doc_id"].combine_chunks(), pa.array(begin + start), pa.array(size),
                                                   pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "start").repartition("path")
+    spread = files.select("path", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(read, f"doc_id {key_type}, start long, n_tokens long, ids_crc32 long")
 
 

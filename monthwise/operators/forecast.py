@@ -34,7 +34,8 @@ def forecast_vs_actual(month_end: DataFrame, aligned: DataFrame, keys: list[str]
     """
     outcome = aligned.select(*keys, "month", F.col("ipca_12m_fwd").alias("actual"))
     joined = month_end.select(*keys, "month", "forecast").join(outcome, [*keys, "month"], "left")
-    actual = F.col("actual").cast("decimal(38,2)")
+    # Narrow enough that the quotient keeps twelve places before it is rounded.
+    actual = F.col("actual").cast("decimal(20,2)")
     forecast = F.col("forecast")
     return joined.select(
         *keys, "month", F.lit(label).alias("indicator"), "forecast", "actual",

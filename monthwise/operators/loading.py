@@ -285,7 +285,10 @@ def load_surveys(stored: DataFrame, pages: DataFrame, cache: bool = False) -> Lo
 
 def failed_fetches(batches: DataFrame) -> DataFrame:
     """Request windows whose highest attempt in a run did not deliver a JSON
-    array with status 200, so their period is missing rather than empty."""
+    array with status 200, so their period is missing rather than empty.
+
+    An array that came with another status is reported as ``truncated``.
+    """
     with_run = batches.withColumn("run_date", F.to_date("requested_at"))
     window = ["series_id", "window_start", "window_end", "run_date"]
     last = F.struct(F.col("attempt"), F.col("batch_id"), F.col("http_status"), F.col("body"))
@@ -299,7 +302,8 @@ def failed_fetches(batches: DataFrame) -> DataFrame:
     ok = (F.col("last.http_status") == 200) & (kind == "array")
     return per_window.where(~ok).select(
         *window, "economy_id", "series_group", "attempts",
-        F.col("last.http_status").alias("last_status"), kind.alias("last_body_kind"))
+        F.col("last.http_status").alias("last_status"),
+        F.when(kind == "array", F.lit("truncated")).otherwise(kind).alias("last_body_kind"))
 
 
 def page_chains(pages: DataFrame) -> DataFrame:
@@ -323,7 +327,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
         F.min("page_skip").alias("_first_skip"),
         F.count_if(F.col("n_items").isNull()).alias("_bad_pages"),
         F.count_if(F.col("page_top") <= 0).alias("_bad_tops"),
-        F.count_if(F.col("page_skip") % F.col("page_top") != 0).alias("_off_grid"),
+        F.count_if(F.try_mod("page_skip", "page_top") != 0).alias("_off_grid"),
         F.max_by("n_items", "page_skip").alias("_last_items"),
         F.max_by("page_top", "page_skip").alias("_last_top"),
         F.count_if(F.col("n_items") != F.col("page_top")).alias("_short_pages"),
@@ -333,7 +337,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
     complete = (
         (F.col("_first_skip") == 0) & (F.col("_bad_pages") == 0) & (F.col("_bad_tops") == 0)
         & (F.col("_off_grid") == 0) & (F.col("_top") == F.col("_min_top"))
-        & (F.col("pages") == F.col("last_skip") / F.col("_top") + 1)
+        & (F.col("pages") == F.try_divide("last_skip", "_top") + 1)
         & (F.col("_last_items") < F.col("_last_top"))
         & (F.col("_short_pages") == 1)
     )

@@ -226,9 +226,12 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     """
     wh = Warehouse(spark, base_dir)
     work = work_dir or new_work_dir(spark, "daily-ingestion")
+    retried = existing_folders(spark, [f"{work}/observations"])
     series = load_series_into(spark, base_dir, wh.batches, f"{work}/observations")
     surveys = load_surveys_into(spark, base_dir, wh.pages, f"{work}/forecast_surveys")
-    gate = quality_gate(series.result.report, series.result.inserted, wh.observations, wh.registry)
+    # A retry inserts only what its first attempt left out; the gate judges the run as a whole.
+    judged = loading.load_series(wh.observations, wh.batches) if retried else series.result
+    gate = quality_gate(judged.report, judged.inserted, wh.observations, wh.registry)
 
     runs = run_dates(wh.batches, wh.pages)
     run_col = F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_date")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,7 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     Lineage cuts, stream checkpoints and job outputs without an explicit path go
     below it, because a machine-local folder would not survive an executor loss.
     Only when the session names none (a local test session) is a private folder
-    made and registered as the checkpoint folder.
+    made and registered as the checkpoint folder; a cluster session without one
+    is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="monthwise-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -66,8 +68,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one job run's outputs."""
     base = shared_dir(spark)
     path = f"{base.rstrip('/')}/monthwise-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

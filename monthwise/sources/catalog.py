@@ -51,9 +51,10 @@ def load_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     reader = spark.read.schema(schemas.INDICATOR_CATALOG)
     catalog = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
-    found = catalog_problems(catalog).limit(10).collect()
+    found = (catalog_problems(catalog).groupBy("check_name", "column_name").agg(F.count("*").alias("n"))
+             .orderBy("check_name", "column_name").collect())
     if found:
-        described = ", ".join(f"{r.check_name}({r.column_name})" for r in found)
+        described = ", ".join(f"{r.check_name}({r.column_name}) x{r.n}" for r in found)
         raise CatalogError(f"indicator catalog rejected: {described}")
     return catalog
 

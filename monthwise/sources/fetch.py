@@ -74,56 +74,53 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
     200 and a JSON array body; otherwise the request is retried after the next
     wait of ``waits`` until ``attempts`` are used up.
     """
+    columns = [c.split()[0] for c in SERIES_ATTEMPT_SCHEMA.split(", ")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            out = []
-            for row in frame.itertuples(index=False):
-                args = (row.series_id, row.window_start.strftime("%d/%m/%Y"), row.window_end.strftime("%d/%m/%Y"))
-                for attempt in range(1, attempts + 1):
-                    started, status, body = _call(fetch, args, clock)
-                    out.append((row.request_id, row.series_id, row.economy_id, row.indicator, row.series_group,
-                                row.window_start, row.window_end, started, attempt, status, body, clock()))
-                    if status == 200 and _is_json_array(body):
-                        break
-                    if attempt < attempts and waits:
-                        time.sleep(waits[min(attempt - 1, len(waits) - 1)])
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in SERIES_ATTEMPT_SCHEMA.split(", ")])
+        for row in (row for frame in batches for row in frame.itertuples(index=False)):
+            args = (row.series_id, row.window_start.strftime("%d/%m/%Y"), row.window_end.strftime("%d/%m/%Y"))
+            for attempt in range(1, attempts + 1):
+                started, status, body = _call(fetch, args, clock)
+                yield pd.DataFrame([(row.request_id, row.series_id, row.economy_id, row.indicator, row.series_group,
+                                     row.window_start, row.window_end, started, attempt, status, body, clock())],
+                                   columns=columns)
+                if status == 200 and _is_json_array(body):
+                    break
+                if attempt < attempts and waits:
+                    time.sleep(waits[min(attempt - 1, len(waits) - 1)])
 
     cols = ["request_id", "series_id", "economy_id", "indicator", "series_group", "window_start", "window_end"]
     return requests.select(*cols).repartition(max_parallel, "request_id").mapInPandas(run, SERIES_ATTEMPT_SCHEMA)
 
 
 def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 1000, attempts: int = 3,
-                        waits: tuple[float, ...] = (2.0, 4.0), max_parallel: int = 8, max_pages: int = 100_000,
+                        waits: tuple[float, ...] = (2.0, 4.0), max_parallel: int = 8,
                         clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
     """Page through every survey request; one output row per page attempt.
 
     ``requests`` needs ``request_id, economy_id, resource, filter``.  Pages of
     ``page_top`` items are requested at offsets 0, top, 2 x top, ... until the
-    first page with fewer items.  A page without a ``value`` array is retried;
+    first page with fewer items, however many there are; each is passed on as it
+    arrives.  A page without a ``value`` array is retried;
     a page that still fails ends its chain, which the chain check then reports
     as incomplete.
     """
+    columns = [c.split()[0] for c in SURVEY_PAGE_SCHEMA.split(", ")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            out = []
-            for row in frame.itertuples(index=False):
-                skip = 0
-                for _ in range(max_pages):
-                    items = None
-                    for attempt in range(1, attempts + 1):
-                        started, status, body = _call(fetch, (row.resource, row.filter, skip, page_top), clock)
-                        out.append((row.request_id, row.economy_id, row.resource, row.filter, skip, page_top,
-                                    started, attempt, status, body))
-                        items = _page_items(body) if status == 200 else None
-                        if items is not None:
-                            break
-                        if attempt < attempts and waits:
-                            time.sleep(waits[min(attempt - 1, len(waits) - 1)])
-                    if items is None or items < page_top:
+        for row in (row for frame in batches for row in frame.itertuples(index=False)):
+            skip, items = 0, page_top
+            while items is not None and items >= page_top:
+                for attempt in range(1, attempts + 1):
+                    started, status, body = _call(fetch, (row.resource, row.filter, skip, page_top), clock)
+                    yield pd.DataFrame([(row.request_id, row.economy_id, row.resource, row.filter, skip, page_top,
+                                         started, attempt, status, body)], columns=columns)
+                    items = _page_items(body) if status == 200 else None
+                    if items is not None:
                         break
-                    skip += page_top
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in SURVEY_PAGE_SCHEMA.split(", ")])
+                    if attempt < attempts and waits:
+                        time.sleep(waits[min(attempt - 1, len(waits) - 1)])
+                skip += page_top
 
     cols = ["request_id", "economy_id", "resource", "filter"]
     return requests.select(*cols).repartition(max_parallel, "request_id").mapInPandas(run, SURVEY_PAGE_SCHEMA)

@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from monthwise import schemas, settings
 
 # A day/month/year date with one- or two-digit day and month and a four-digit year.
-SERIES_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+SERIES_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # A plain decimal number: optional minus, digits, optional dot and digits.
-SERIES_VALUE_PATTERN = r"^-?\d+(\.\d+)?$"
+SERIES_VALUE_PATTERN = r"^-?\d+(\.\d+)?\z"
 # An ISO calendar date.
-SURVEY_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+SURVEY_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # The start date inside a survey request filter, such as "Data ge '2026-12-04'".
 FILTER_START_PATTERN = r"Data ge '(\d{4}-\d{2}-\d{2})'"
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the text is a complete JSON array (a truncated one is not)."""
-    return F.json_array_length(body).isNotNull()
+    """True when the whole text is one JSON array; neither a truncated one is, nor one with text after it."""
+    as_member = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    return F.json_array_length(body).isNotNull() & F.json_object_keys(as_member).isNotNull()
 
 
 def is_json_object(body: Column) -> Column:
@@ -69,7 +70,7 @@ def decode_series(batches: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = keep or ["batch_id", "series_id"]
     body = F.col("body")
     parsed = F.from_json(body, schemas.SERIES_PAYLOAD)
-    good = (F.col("http_status") == 200) & parsed.isNotNull() & is_json_array(body)
+    good = (F.col("http_status") == 200) & ~F.exists(parsed, lambda item: item.isNull()) & is_json_array(body)
     point = "struct<position:int, raw_date:string, raw_value:string>"
     points = F.when(
         good,

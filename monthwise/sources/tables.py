@@ -17,13 +17,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def existing_folders(spark: SparkSession, folders: list[str]) -> list[str]:
-    """The folders of ``folders`` that exist (on any Hadoop file system)."""
+    """The folders of ``folders`` that hold committed data (on any Hadoop file system).
+
+    A job that stopped during its first write leaves a folder with nothing but
+    hidden working files, which counts as not there.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for folder in folders:
         path = jvm.org.apache.hadoop.fs.Path(folder)
-        if path.getFileSystem(conf).exists(path):
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and any(status.getPath().getName()[0] not in "_." for status in fs.listStatus(path)):
             found.append(folder)
     return found
 

@@ -19,17 +19,29 @@ def batches(spark, bodies, status=200, series_id=433, indicator="ipca"):
 
 
 def test_decode_day_first_dates_and_values(spark):
-    b = batches(spark, ['[{"data":"01/02/2020","valor":"4.31"},{"data":"01/03/2020","valor":"0.07"}]'])
+    b = batches(spark, ['[{"data":"03/07/2019","valor":"-1.25"},{"data":"9/11/2019","valor":"12"}]'])
     rows = payloads.decode_series(b).orderBy("position").collect()
     assert [(r.obs_date, r.value, r.error) for r in rows] == [
-        (dt.date(2020, 2, 1), Decimal("4.3100"), None), (dt.date(2020, 3, 1), Decimal("0.0700"), None)]
+        (dt.date(2019, 7, 3), Decimal("-1.2500"), None), (dt.date(2019, 11, 9), Decimal("12.0000"), None)]
 
 
 def test_decode_empty_value_and_empty_payload(spark):
-    b = batches(spark, ['[{"data":"31/12/2021","valor":""}]', "[]"])
+    b = batches(spark, ['[{"data":"17/05/2018","valor":""}]', "[]"])
     rows = payloads.decode_series(b).collect()
-    assert len(rows) == 1
-    assert rows[0].obs_date == dt.date(2021, 12, 31) and rows[0].value is None and rows[0].error is None
+    assert [(r.obs_date, r.value, r.error) for r in rows] == [(dt.date(2018, 5, 17), None, None)]
+
+
+def test_malformed_bodies_and_values_are_errors(spark):
+    # Deliberately broken payloads, made up for the test.
+    bodies = ["[null]", '[{"data":"03/07/2019","valor":"1"}] and more', '[{"data":"03/07/2019","valor":"1"}]]',
+              '[{"data":"03/07/2019","valor":"1\\n"}]']
+    rows = payloads.decode_series(batches(spark, bodies)).orderBy("batch_id").collect()
+    assert [r.error for r in rows] == ["bad_body", "bad_body", "bad_body", "bad_value"]
+
+
+def test_array_with_an_error_status_is_a_truncated_answer(spark):
+    failed = loading.failed_fetches(batches(spark, ["[]"], status=500)).collect()
+    assert [(r.last_status, r.last_body_kind) for r in failed] == [(500, "truncated")]
 
 
 def test_decode_rounds_to_four_places(spark):
@@ -83,17 +95,16 @@ def _windows(spark, start, end, max_days=3650):
             for r in planning.split_windows(df, "s", "e", max_days).orderBy("window_no").collect()]
 
 
-def test_single_window(spark):
-    assert _windows(spark, "2024-01-01", "2024-06-01") == [(1, dt.date(2024, 1, 1), dt.date(2024, 6, 1))]
+def test_short_range_is_one_window(spark):
+    assert _windows(spark, "2021-03-08", "2021-09-30") == [(1, dt.date(2021, 3, 8), dt.date(2021, 9, 30))]
 
 
 def test_windows_tile_the_range(spark):
-    got = _windows(spark, "2000-01-01", "2024-01-01")
-    assert [w[1] for w in got] == [dt.date(2000, 1, 1), dt.date(2009, 12, 30), dt.date(2019, 12, 29)]
-    for (_, _, end), (_, start, _) in zip(got, got[1:]):
-        assert start == end + dt.timedelta(days=1)
-    assert got[-1][2] == dt.date(2024, 1, 1)
-    assert all((e - s).days <= 3650 for _, s, e in got)
+    first, last = dt.date(2003, 5, 10), dt.date(2026, 12, 15)
+    got = _windows(spark, str(first), str(last))
+    days = [start + dt.timedelta(days=k) for _, start, end in got for k in range((end - start).days + 1)]
+    assert days == [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    assert [number for number, _, _ in got] == [1, 2, 3] and all((end - start).days <= 3650 for _, start, end in got)
 
 
 def test_reversed_and_single_day_ranges(spark):

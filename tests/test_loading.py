@@ -90,7 +90,7 @@ def test_survey_replay_inserts_nothing(spark, small_dir, scratch):
     pages = read_table(spark, small_dir, "survey_pages")
     first = ingestion.load_surveys_into(spark, small_dir, pages, f"{scratch}/a")
     again = ingestion.load_surveys_into(spark, small_dir, pages, f"{scratch}/b", extra_stored=[f"{scratch}/a"])
-    assert first.result.inserted.count() >= 0 and spark.read.parquet(f"{scratch}/b").count() == 0
+    assert first.result.inserted.count() > 0 and spark.read.parquet(f"{scratch}/b").count() == 0
     keys = ["economy_id", "indicator", "horizon", "survey_date"]
     assert quality.repeated_keys(again.table, keys).count() == 0
 
