@@ -22,26 +22,29 @@ def month_end_forecast(forecasts: DataFrame, keys: list[str], value: str = "fore
     )
 
 
+def with_errors(scored: DataFrame) -> DataFrame:
+    """Add ``error`` and ``error_pct`` of ``forecast`` against ``actual``; NULL while the outcome is unknown.
+
+    ``error`` is signed ``actual - forecast``; ``error_pct`` divides by the
+    forecast (NULL for a zero forecast).  Both are rounded half away from zero
+    to 2 places from exact decimals.
+    """
+    # Narrow enough that the quotient keeps twelve places before it is rounded.
+    actual = F.col("actual").cast("decimal(20,2)")
+    return scored.withColumns({"error": round_decimal(actual - F.col("forecast"), 2),
+                               "error_pct": percent_change(actual, F.col("forecast"))})
+
+
 def forecast_vs_actual(month_end: DataFrame, aligned: DataFrame, keys: list[str],
                        label: str = settings.FORECAST_LABEL) -> DataFrame:
     """Score each month-end forecast against the forward 12-month outcome.
 
     A left join keeps forecasts whose outcome is unknown (open horizon or a
-    month outside the aligned table).  ``error`` is signed ``actual -
-    forecast``; ``error_pct`` divides by the forecast (NULL for a zero
-    forecast).  Both are rounded half away from zero to 2 places from exact
-    decimals.
+    month outside the aligned table) with unknown errors.
     """
     outcome = aligned.select(*keys, "month", F.col("ipca_12m_fwd").alias("actual"))
     joined = month_end.select(*keys, "month", "forecast").join(outcome, [*keys, "month"], "left")
-    # Narrow enough that the quotient keeps twelve places before it is rounded.
-    actual = F.col("actual").cast("decimal(20,2)")
-    forecast = F.col("forecast")
-    return joined.select(
-        *keys, "month", F.lit(label).alias("indicator"), "forecast", "actual",
-        F.when(F.col("actual").isNotNull(), round_decimal(actual - forecast, 2)).alias("error"),
-        F.when(F.col("actual").isNotNull(), percent_change(actual, forecast)).alias("error_pct"),
-    )
+    return with_errors(joined.select(*keys, "month", F.lit(label).alias("indicator"), "forecast", "actual"))
 
 
 def forecast_accuracy(scored: DataFrame, keys: list[str]) -> DataFrame:

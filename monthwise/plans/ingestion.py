@@ -141,18 +141,35 @@ def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appe
     return SeriesLoad(table, result, appended_path)
 
 
+def write_outcome(result: loading.LoadResult, folder: str, table: str) -> None:
+    """Append a load's report, its violations and the bodies that could not be read to tables below ``folder``."""
+    append_rows(result.report, f"{folder}/{table}_report")
+    append_rows(result.violations, f"{folder}/{table}_violations")
+    key = result.violations.columns[0]
+    unread = result.violations.where("failure = 'bad_body'").select(key)
+    append_rows(result.counted.join(unread, key, "left_semi"), f"{folder}/{table}_quarantine")
+
+
 def series_incremental_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the landed series payloads; returns the whole stored table afterwards."""
+    """Load the landed series payloads; returns the whole stored table afterwards.
+
+    The report per unit, the violations and unreadable bodies are written beside the new rows.
+    """
     work = work_dir or new_work_dir(spark, "series-load")
     load = load_series_into(spark, base_dir, Warehouse(spark, base_dir).batches, f"{work}/observations")
+    write_outcome(load.result, work, "observations")
     load.result.release()
     return load.table
 
 
 def survey_incremental_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the landed survey pages; returns the whole stored table afterwards."""
+    """Load the landed survey pages; returns the whole stored table afterwards.
+
+    The report per unit, the violations and unreadable pages are written beside the new rows.
+    """
     work = work_dir or new_work_dir(spark, "survey-load")
     load = load_surveys_into(spark, base_dir, Warehouse(spark, base_dir).pages, f"{work}/forecast_surveys")
+    write_outcome(load.result, work, "forecast_surveys")
     load.result.release()
     return load.table
 

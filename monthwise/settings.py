@@ -33,6 +33,8 @@ FRESHNESS_ERROR_HOURS = 72
 SERIES_GROUPS = ("inflacao", "juros", "cambio", "credito")
 # Source name of the forecast survey, next to the series groups.
 SURVEY_SOURCE = "survey"
+# Resource of the survey service that holds 12-month inflation forecasts.
+SURVEY_RESOURCE = "Inflation12M"
 
 # Headline indicators of the aligned monthly table and how a month's value is
 # formed from the month's points: the unweighted mean, or the value at the

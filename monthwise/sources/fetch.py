@@ -22,12 +22,12 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from monthwise import settings
+from monthwise import schemas, settings
 
-SERIES_ATTEMPT_SCHEMA = ("request_id long, series_id long, economy_id long, indicator string, series_group string, "
+SERIES_ATTEMPT_SCHEMA = ("series_id long, economy_id long, indicator string, series_group string, "
                          "window_start date, window_end date, requested_at timestamp_ntz, attempt int, "
                          "http_status int, body string, landed_at timestamp_ntz")
-SURVEY_PAGE_SCHEMA = ("request_id long, economy_id long, resource string, filter string, page_skip int, "
+SURVEY_PAGE_SCHEMA = ("economy_id long, resource string, filter string, page_skip int, "
                       "page_top int, requested_at timestamp_ntz, attempt int, http_status int, body string")
 
 
@@ -69,8 +69,8 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
                          clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
     """Fetch every request window; one output row per attempt.
 
-    ``requests`` needs ``request_id, series_id, economy_id, indicator,
-    series_group, window_start, window_end``.  An attempt succeeds with status
+    ``requests`` needs ``series_id, economy_id, indicator, series_group,
+    window_start, window_end``; the result has the layout of landed payloads.  An attempt succeeds with status
     200 and a JSON array body; otherwise the request is retried after the next
     wait of ``waits`` until ``attempts`` are used up.
     """
@@ -81,7 +81,7 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
             args = (row.series_id, row.window_start.strftime("%d/%m/%Y"), row.window_end.strftime("%d/%m/%Y"))
             for attempt in range(1, attempts + 1):
                 started, status, body = _call(fetch, args, clock)
-                yield pd.DataFrame([(row.request_id, row.series_id, row.economy_id, row.indicator, row.series_group,
+                yield pd.DataFrame([(row.series_id, row.economy_id, row.indicator, row.series_group,
                                      row.window_start, row.window_end, started, attempt, status, body, clock())],
                                    columns=columns)
                 if status == 200 and _is_json_array(body):
@@ -89,8 +89,10 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
                 if attempt < attempts and waits:
                     time.sleep(waits[min(attempt - 1, len(waits) - 1)])
 
-    cols = ["request_id", "series_id", "economy_id", "indicator", "series_group", "window_start", "window_end"]
-    return requests.select(*cols).repartition(max_parallel, "request_id").mapInPandas(run, SERIES_ATTEMPT_SCHEMA)
+    cols = ["series_id", "economy_id", "indicator", "series_group", "window_start", "window_end"]
+    fetched = requests.select(*cols).repartition(max_parallel, "series_id").mapInPandas(run, SERIES_ATTEMPT_SCHEMA)
+    attempt = F.xxhash64("series_id", "window_start", "window_end", "requested_at", "attempt")
+    return fetched.withColumn("batch_id", attempt).select(*schemas.SERIES_BATCHES.fieldNames())
 
 
 def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 1000, attempts: int = 3,
@@ -98,7 +100,7 @@ def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 10
                         clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
     """Page through every survey request; one output row per page attempt.
 
-    ``requests`` needs ``request_id, economy_id, resource, filter``.  Pages of
+    ``requests`` needs ``economy_id, resource, filter``.  Pages of
     ``page_top`` items are requested at offsets 0, top, 2 x top, ... until the
     first page with fewer items, however many there are; each is passed on as it
     arrives.  A page without a ``value`` array is retried;
@@ -113,7 +115,7 @@ def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 10
             while items is not None and items >= page_top:
                 for attempt in range(1, attempts + 1):
                     started, status, body = _call(fetch, (row.resource, row.filter, skip, page_top), clock)
-                    yield pd.DataFrame([(row.request_id, row.economy_id, row.resource, row.filter, skip, page_top,
+                    yield pd.DataFrame([(row.economy_id, row.resource, row.filter, skip, page_top,
                                          started, attempt, status, body)], columns=columns)
                     items = _page_items(body) if status == 200 else None
                     if items is not None:
@@ -122,5 +124,7 @@ def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 10
                         time.sleep(waits[min(attempt - 1, len(waits) - 1)])
                 skip += page_top
 
-    cols = ["request_id", "economy_id", "resource", "filter"]
-    return requests.select(*cols).repartition(max_parallel, "request_id").mapInPandas(run, SURVEY_PAGE_SCHEMA)
+    fetched = (requests.select("economy_id", "resource", "filter").repartition(max_parallel, "economy_id")
+               .mapInPandas(run, SURVEY_PAGE_SCHEMA))
+    attempt = F.xxhash64("economy_id", "filter", "page_skip", "requested_at", "attempt")
+    return fetched.withColumn("request_id", attempt).select(*schemas.SURVEY_PAGES.fieldNames())
