@@ -12,6 +12,7 @@ from monthwise import settings
 from monthwise.functions import annualize_daily_rate, exact_mean, month_start
 from monthwise.operators import forecast, monthly, staging, windows
 from monthwise.operators.sinks import refresh_partitioned_table, write_table
+from monthwise.session import new_work_dir
 from monthwise.sources.tables import Warehouse
 
 ECONOMY = ["economy_id"]
@@ -41,6 +42,13 @@ def present(df: DataFrame, keys: list[str], columns: list[str], extra_keys: list
     return df.select(*keys, *(extra_keys or []), *[F.col(c).cast("double").alias(c) for c in columns])
 
 
+def publish(mart: DataFrame, name: str, out_dir: str | None, order: list[str]) -> DataFrame:
+    """Write a mart as the table ``<out_dir>/<name>``, replacing it whole, and return the table."""
+    path = f"{out_dir or new_work_dir(mart.sparkSession, 'marts')}/{name}"
+    write_table(mart, path, sort_within=order)
+    return mart.sparkSession.read.parquet(path)
+
+
 # --- operators over frames -------------------------------------------------------------------------------------
 
 def build_aligned(observations: DataFrame, keys: list[str], as_of: str) -> DataFrame:
@@ -74,11 +82,11 @@ def aligned_monthly(spark: SparkSession, base_dir: str, as_of: str | None = None
     return present(aligned, ECONOMY + ["month"], ALIGNED_COLUMNS)
 
 
-def macro_panel(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Monthly macro panel per economy with MoM and YoY percent changes."""
+def macro_panel(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly macro panel per economy with MoM and YoY percent changes."""
     wh = Warehouse(spark, base_dir)
     panel = build_panel(build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of)), ECONOMY)
-    return present(panel, ECONOMY + ["month"], PANEL_COLUMNS)
+    return publish(present(panel, ECONOMY + ["month"], PANEL_COLUMNS), "macro_panel", out_dir, ECONOMY + ["month"])
 
 
 def single_economy_panel(spark: SparkSession, base_dir: str, economy_id: int = 1,
@@ -90,11 +98,11 @@ def single_economy_panel(spark: SparkSession, base_dir: str, economy_id: int = 1
     return present(panel, ["month"], PANEL_COLUMNS)
 
 
-def trend_moving_averages(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Trailing 3-, 6- and 12-month averages of policy rate, inflation and dollar."""
+def trend_moving_averages(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write trailing 3-, 6- and 12-month averages of policy rate, inflation and dollar."""
     wh = Warehouse(spark, base_dir)
     trend = build_trend(build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of)), ECONOMY)
-    return present(trend, ECONOMY + ["month"], list(TREND_SPEC))
+    return publish(present(trend, ECONOMY + ["month"], list(TREND_SPEC)), "trend_moving_averages", out_dir, ECONOMY + ["month"])
 
 
 def forecast_vs_actual(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
@@ -105,13 +113,14 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str, as_of: str | None = N
     return present(scored, ECONOMY + ["month", "indicator"], ["forecast", "actual", "error", "error_pct"])
 
 
-def forecast_accuracy(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Yearly forecast accuracy per economy."""
+def forecast_accuracy(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the yearly forecast accuracy per economy."""
     wh = Warehouse(spark, base_dir)
     aligned = build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of))
     acc = forecast.forecast_accuracy(build_forecast_vs_actual(wh.surveys, aligned, ECONOMY), ECONOMY)
-    return acc.select(*ECONOMY, F.col("year").cast("int"), "indicator", "months_scored",
-                      F.col("mean_abs_error").cast("double"), F.col("mean_abs_error_pct").cast("double"))
+    acc = acc.select(*ECONOMY, F.col("year").cast("int"), "indicator", "months_scored",
+                     F.col("mean_abs_error").cast("double"), F.col("mean_abs_error_pct").cast("double"))
+    return publish(acc, "forecast_accuracy", out_dir, ECONOMY + ["year"])
 
 
 def month_end_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

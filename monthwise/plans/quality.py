@@ -80,37 +80,48 @@ def _raw_scans(models: Models, checks: dict[str, list[q.RowCheck]]) -> list[Data
     return [q.scoped_check_summary(obs, obs_checks), q.scoped_check_summary(surveys, survey_checks)]
 
 
-def suite_summary(models: Models) -> DataFrame:
-    """Failures per table, check and column for every data test.
+def suite_summary(models: Models, only: tuple[str, ...] | None = None) -> DataFrame:
+    """Failures per table, check and column for every data test, or for those of some marts.
 
     Each table is scanned once for all of its row checks; staged views are
     checked inside their raw table's scan.  Uniqueness needs its own grouping.
     """
     checks = row_checks(models)
     raw = {"observations", "forecast_surveys", *STAGED_FROM}
-    parts = _raw_scans(models, checks)
-    parts += [q.row_check_summary(getattr(models, table), table, table_checks)
-              for table, table_checks in checks.items() if table not in raw]
-    parts += [q.unique_summary(getattr(models, table), table, cols) for table, cols in UNIQUE]
-    parts.append(q.unique_summary(models.observations, "observations", ["series_id", "obs_date"],
-                                  "compound_unique"))
+    parts = [q.row_check_summary(getattr(models, table), table, table_checks)
+             for table, table_checks in checks.items() if table not in raw and (only is None or table in only)]
+    parts += [q.unique_summary(getattr(models, table), table, cols) for table, cols in UNIQUE if only is None or table in only]
+    if only is None:
+        parts += _raw_scans(models, checks)
+        parts.append(q.unique_summary(models.observations, "observations", ["series_id", "obs_date"],
+                                      "compound_unique"))
     return union_all(parts)
 
 
-def _models(spark: SparkSession, base_dir: str, as_of: str | None, persist: bool = False) -> Models:
-    """The model graph; single-action jobs leave sharing to exchange reuse."""
-    return warehouse_models(Warehouse(spark, base_dir), settings.as_of_of(spark, as_of), persist)
+def _models(spark: SparkSession, base_dir: str, as_of: str | None, persist: bool = False,
+            loads_dir: str | None = None) -> Models:
+    """The model graph; jobs that read the aligned table several times persist it."""
+    return warehouse_models(Warehouse(spark, base_dir, loads_dir), settings.as_of_of(spark, as_of), persist)
+
+
+def _finished(report: DataFrame, models: Models) -> DataFrame:
+    """Compute a small report once and free the models it was made from."""
+    ensure_checkpoint_dir(report.sparkSession)
+    report = report.checkpoint(eager=True)
+    models.release()
+    return report
 
 
 def quality_suite(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Every data test of the warehouse layers, one summary row per check."""
-    return suite_summary(_models(spark, base_dir, as_of))
+    models = _models(spark, base_dir, as_of, persist=True)
+    return _finished(suite_summary(models), models)
 
 
 def not_null_violations(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """NULL counts of every declared non-null column across the layers."""
-    models = _models(spark, base_dir, as_of)
-    return union_all([q.null_counts(getattr(models, t), t, cols) for t, cols in NOT_NULL.items()])
+    models = _models(spark, base_dir, as_of, persist=True)
+    return _finished(union_all([q.null_counts(getattr(models, t), t, cols) for t, cols in NOT_NULL.items()]), models)
 
 
 def unique_violations(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
@@ -184,16 +195,18 @@ def source_freshness(spark: SparkSession, base_dir: str, now: str | None = None)
 
 
 def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, loads_dir: str | None = None) -> DataFrame:
     """Build the views, write the three marts, then run every model's data tests.
 
-    The panel, trend and accuracy marts are replaced whole under ``out_dir``.
+    The panel, trend and accuracy marts are replaced whole under ``out_dir``,
+    and so is ``failed_tests``, which names each failing test.  Rows that loads
+    appended below ``loads_dir`` count as stored.
     Returns one row per model: its row count and the violating rows its checks
     found.  A failing check reports; it never changes a model's rows.
     """
     out = out_dir or new_work_dir(spark, "marts")
     ensure_checkpoint_dir(spark)
-    models = _models(spark, base_dir, as_of, persist=True)
+    models = _models(spark, base_dir, as_of, persist=True, loads_dir=loads_dir)
     published = {
         "macro_panel": marts.present(models.macro_panel, ["economy_id", "month"], marts.PANEL_COLUMNS),
         "trend_moving_averages": marts.present(models.trend_moving_averages, ["economy_id", "month"],
@@ -208,7 +221,8 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
         write_table(frame, f"{out}/{name}", sort_within=order[name])
     written = {name: spark.read.parquet(f"{out}/{name}") for name in published}
     tested = Models(**{**models.__dict__, **written})
-    summary = suite_summary(tested).where(F.col("table_name").isin(*MODEL_NAMES))
+    summary = suite_summary(tested, only=tuple(MODEL_NAMES)).checkpoint(eager=True)
+    write_table(summary.where("failures > 0"), f"{out}/failed_tests")
     failures = summary.groupBy(F.col("table_name").alias("model")).agg(F.sum("failures").alias("failures"))
     counts = union_all([
         (written[name] if name in written else getattr(models, name))

@@ -45,14 +45,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *extra_paths: str)
 
 
 class Warehouse:
-    """Lazy handles on the tables of one warehouse folder."""
+    """Lazy handles on the tables of one warehouse folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``loads_dir`` is the work folder of earlier loads; the rows that they
+    appended there belong to the stored tables.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, loads_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.loads_dir = loads_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        appended = existing_folders(self.spark, [f"{self.loads_dir}/{name}"]) if self.loads_dir else []
+        return read_table(self.spark, self.base_dir, name, *appended)
 
     @property
     def catalog(self) -> DataFrame:

@@ -10,7 +10,8 @@ def _plan(df) -> str:
 
 
 def test_keyed_panel_has_no_single_partition_exchange_or_python(spark, small_dir):
-    plan = _plan(marts.macro_panel(spark, small_dir))
+    aligned = marts.build_aligned(Warehouse(spark, small_dir).observations, marts.ECONOMY, "2026-12-15")
+    plan = _plan(marts.build_panel(aligned, marts.ECONOMY))
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "hashpartitioning(economy_id" in plan

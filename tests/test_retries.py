@@ -39,7 +39,7 @@ def test_every_catalog_problem_is_reported(spark, scratch):
     rows = [(f"kind{k}", None, "n", "u", "monthly", "juros", "median", "p") for k in range(12)]
     names = "indicator string, code int, full_name string, unit string, frequency string, series_group string, monthly_rule string, publisher string"
     spark.createDataFrame(rows, names).write.parquet(f"{scratch}/catalog")
-    with pytest.raises(catalog.CatalogError, match=r"\(code\) x12.*\(monthly_rule\) x12"):
+    with pytest.raises(catalog.CatalogError, match=r"\(monthly_rule\) x12.*\(code\) x12"):
         catalog.load_catalog(spark, f"{scratch}/catalog")
 
 
