@@ -21,12 +21,15 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def spread(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring rows of one partition together, in several tasks where they are more than one file should hold."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Rebuild a Parquet table whole (marts are replaced on every refresh)."""
-    out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+    out = spread(df, partition_by) if partition_by else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("overwrite")
@@ -37,7 +40,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.repartition(*[F.col(c) for c in partition_by]).write.mode("overwrite")
+    (spread(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
