@@ -1,9 +1,9 @@
 """Benchmark passages inside training documents, copied or slightly edited.
 
 Runs of five words that a document shares with a benchmark item are seeds.  Each
-document passage and item with a common seed are laid over each other at the
-rarest of them, and a Smith-Waterman alignment says how much of the item the
-passage holds.
+document passage and item are laid over each other at every offset that common
+seeds point to, and a Smith-Waterman alignment says how much of the item the
+passage holds there.
 """
 
 from __future__ import annotations
@@ -86,19 +86,20 @@ def passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
     return documents.mapInArrow(find, "doc_id long, first long, words array<long>, seeds array<long>, places array<long>")
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """Best local alignment (1 for equal words, -1 for others and for gaps): its score and where it ends in the passage."""
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """Best local alignment (1 for equal words, -1 for others and for gaps): its score and where it begins and ends in the passage."""
     column = np.arange(len(passage) + 1)
-    above = np.zeros(len(passage) + 1, np.int64)
-    best, end = 0, 0
+    point = len(passage) + 1  # values hold the score in points, and below one point where the alignment begins
+    above, best, end = column, 0, 0
     for word in item:
-        here = np.maximum(above - 1, 0)
-        here[1:] = np.maximum(here[1:], above[:-1] + np.where(passage == word, 1, -1))
-        above = np.maximum.accumulate(here + column) - column
-        k = int(above.argmax())
-        if above[k] > best:
+        here = np.maximum(above - point, column)
+        here[1:] = np.maximum(here[1:], above[:-1] + np.where(passage == word, point, -point))
+        above = np.maximum.accumulate(here + column * point) - column * point
+        scores = above // point
+        k = int(scores.argmax())
+        if scores[k] > best // point:
             best, end = int(above[k]), k
-    return best, end
+    return best // point, best % point, end
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -113,34 +114,36 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     and an empty benchmark gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    items = hashed_items(benchmark, item_key, item_text).checkpoint()
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    # Added and missing words shift the rest of a copy, by no more than this if it is to be similar enough.
+    slack = F.ceil(F.size("item_words") * (2 - 2 * similarity)) + 1
+    items = hashed_items(benchmark, item_key, item_text).withColumn("slack", slack).checkpoint()
+    reach = items.agg(F.max(F.size("item_words") + F.col("slack"))).first()[0] or 0
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = passages(rows, seed_filter(items), longest + longest // 4 + SEED_WORDS).checkpoint()
+    found = passages(rows, seed_filter(items), reach).checkpoint()
     found = found.withColumn("passage", F.monotonically_increasing_id())
 
     seeds = found.select("passage", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
         "passage", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    of_items = items.select("item_id", F.posexplode("seeds").alias("item_place", "seed"))
-    common = seeds.groupBy("seed").agg(F.count("*").alias("n"))
-    rarest = F.min(F.struct("n", "place", "item_place")).alias("at")
-    pairs = seeds.join(of_items.join(common, "seed"), "seed").groupBy("passage", "item_id").agg(rarest)
-    laid = (pairs.join(found.select("passage", "doc_id", "first", "words"), "passage").join(items.select("item_id", "item_words"), "item_id")
-            .select("doc_id", "item_id", "first", "at.place", "at.item_place", "words", "item_words"))
+    of_items = items.select("item_id", "slack", F.posexplode("seeds").alias("item_place", "seed"))
+    band = F.floor((F.col("place") - F.col("item_place")) / F.col("slack"))
+    pairs = seeds.join(of_items, "seed").groupBy("passage", "item_id").agg(F.collect_set(band).alias("bands"))
+    laid = (pairs.join(found.select("passage", "doc_id", "first", "words"), "passage").join(items.select("item_id", "slack", "item_words"), "item_id")
+            .select("doc_id", "item_id", "first", "slack", "bands", "words", "item_words"))
 
     def compare(batches):
         for batch in batches:
             kept = []
-            for doc_id, item_id, first, place, item_place, words, item in zip(*(c.to_pylist() for c in batch.columns[:5]), *batch.columns[5:]):
+            for doc_id, item_id, first, slack, bands, words, item in zip(*(c.to_pylist() for c in batch.columns[:5]), *batch.columns[5:]):
                 words, item = words.values.to_numpy(), item.values.to_numpy()
-                slack = len(item) // 4 + SEED_WORDS
-                low = max(0, place - item_place - slack)
-                window = words[low:place - item_place + len(item) + slack]
-                score, end = align(item, window)
-                alike = (1 + score / len(item)) / 2
-                if alike >= similarity:
-                    begin = end - align(item[::-1], window[:end][::-1])[1]
-                    kept.append((doc_id, item_id, alike, first + low + begin, first + low + end))
+                for band in bands:
+                    low = max(0, (band - 1) * slack)
+                    window = words[low:(band + 2) * slack + len(item)]
+                    if (1 + np.isin(item, window).sum() / len(item)) / 2 < similarity:  # too few common words for the score
+                        continue
+                    score, begin, end = align(item, window)
+                    alike = (1 + score / len(item)) / 2
+                    if alike >= similarity:
+                        kept.append((doc_id, item_id, alike, first + low + begin, first + low + end))
             columns = list(zip(*kept)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 

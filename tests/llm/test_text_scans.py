@@ -67,3 +67,14 @@ def test_benchmark_items_are_found_in_copied_and_edited_form(spark):
     assert (whole["similarity"], whole["first_word"], whole["end_word"]) == (1.0, 200, 200 + len(items[5]))
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_an_edited_copy_is_found_behind_a_short_quote(spark):
+    item = [f"item{k}" for k in range(50)]
+    copy = [*item[:22], "changed", *item[23:]]
+    longer = [*item[:25], *["added"] * 20, *item[25:]]
+    text = [*item[20:25], *[f"other{k}" for k in range(60)]]
+    rows = [(1, " ".join(text + copy), "s"), (2, " ".join(text), "s"), (3, " ".join(text + longer), "s")]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0.98, 65, 115), (3, 7, 0.8, 65, 135)]
