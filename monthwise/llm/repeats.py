@@ -3,7 +3,9 @@
 Any string of 100 bytes is cut out of a segment that its own content determines,
 so equal strings meet wherever they are.  Equal segments are told by their
 content.  Segments that share their anchor but differ elsewhere may still share
-strings; suffix arrays over their text find those.
+strings; suffix arrays over their text find those.  Where very many segments
+share an anchor, as at the ends of a passage that many documents hold, their
+strings are told by content one by one, so no group grows with the documents.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ ANCHOR = 16
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 32768
 SEGMENTS_PER_TASK = 20_000
+# Segments with the same anchor that are compared in one task; if there are more, they are cut into single strings.
+SEGMENTS_PER_ANCHOR = 1000
+# Segments that are cut into single strings at once, which bounds the memory for it.
+SEGMENTS_AT_ONCE = 2000
 # Bytes of text handled at once; about ten numbers are held for each.
 SLICE_BYTES = 4 << 20
 LOW_BITS = np.uint64((1 << 32) - 1)
@@ -51,7 +57,7 @@ def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
     A segment is a run of starts of 100-byte strings with the same anchor, the
     least hash of 16 bytes inside them: its text, first byte, number of starts,
-    anchor hash and content hash.
+    anchor hash and content hash.  Last comes the running sum for further hashes.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
@@ -59,7 +65,7 @@ def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
     ends = ends - ends[0]
     none = np.zeros(0, np.int64)
     if len(raw) < LENGTH:
-        return raw, ends, none, none, none, none.view(np.uint64), none.view(np.uint64)
+        return raw, ends, none, none, none, none.view(np.uint64), none.view(np.uint64), none.view(np.uint64)
     total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_HASH[raw] * powers(len(raw)))])
     place = np.arange(len(raw) - ANCHOR + 1)
     hashes = range_hashes(total, place, place + ANCHOR)
@@ -70,11 +76,11 @@ def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor[start]) != 0) | (np.diff(text) != 0)])) if len(start) else none
     count = np.diff(np.append(new, len(start)))
     first = start[new]
-    return raw, ends, text[new], first, count, hashes[anchor[first]], range_hashes(total, first, first + count + LENGTH - 1)
+    return raw, ends, text[new], first, count, hashes[anchor[first]], range_hashes(total, first, first + count + LENGTH - 1), total
 
 
-def repeated_anchors(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """A bitmap of the anchors that more than one segment has, and how many segments those are."""
+def repeated_anchors(documents: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """A bitmap of the anchors that more than one segment has, the bits of those that more than ``most`` have, and how many segments the first are."""
 
     def read(batches):
         for batch in slices(batches, SLICE_BYTES):
@@ -82,14 +88,17 @@ def repeated_anchors(documents: DataFrame) -> tuple[np.ndarray, int]:
 
     counted = documents.mapInArrow(read, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     bits = counted.select((F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("bit"), "n")
+    position = F.bitmap_bit_position("bit")
     rows = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map"), F.sum("n").alias("n"))
-    found, total = np.zeros(FILTER_BITS // 8, np.uint8), 0
+        F.bitmap_construct_agg(position).alias("map"), F.bitmap_construct_agg(F.when(F.col("n") > most, position)).alias("crowded"),
+        F.sum("n").alias("n"))
+    found, crowded, total = np.zeros(FILTER_BITS // 8, np.uint8), [np.zeros(0, np.int64)], 0
     for row in rows.toLocalIterator():
         start = (row["bucket"] - 1) * BITMAP_BITS // 8
         found[start:start + BITMAP_BITS // 8] = np.frombuffer(row["map"], np.uint8)
+        crowded.append(np.flatnonzero(np.unpackbits(np.frombuffer(row["crowded"], np.uint8), bitorder="little")) + 8 * start)
         total += row["n"]
-    return found, total
+    return found, np.concatenate(crowded), total
 
 
 def later(groups: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -119,24 +128,67 @@ def shared_strings(contents: list[bytes], document: np.ndarray, start: np.ndarra
     return segment[behind], place[behind]
 
 
-def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """Byte ranges (``doc_id``, ``begin``, ``end``) of ``documents`` (id and text) covered by strings that occur earlier."""
-    bitmap, total = repeated_anchors(documents)
-    tasks = total // SEGMENTS_PER_TASK + 1
+def single_strings(total: np.ndarray, first: np.ndarray, count: np.ndarray, document: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The 100-byte strings of some segments, compared with each other.
+
+    Two parts of the same columns (segment, place in it, number of starts, content
+    hash): runs of strings that occur earlier in these segments, and all others one by one.
+    """
+    segment = np.repeat(np.arange(len(first)), count)
+    place = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
+    content = range_hashes(total, first[segment] + place, first[segment] + place + LENGTH)
+    known = later(content, document[segment], own[segment] + place)
+    new = known & np.concatenate([[True], ~known[:-1] | (np.diff(segment) != 0)])[:len(known)]
+    run = np.flatnonzero(new)
+    length = np.bincount(np.cumsum(new)[known] - 1, minlength=len(run))
+    rest = np.flatnonzero(~known)
+    return [(segment[run], place[run], length, content[run]), (segment[rest], place[rest], np.ones(len(rest), np.int64), content[rest])]
+
+
+def dealt_segments(documents: DataFrame, most: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
+    """Segments that may share strings with others, with the ``task`` in which those meet.
+
+    Columns: ``task``, ``anchor``, ``doc_id``, ``start``, ``n`` (strings in the
+    segment) and ``body``: its bytes, or null if all its strings are known to occur
+    earlier.  Segments of an anchor that more than ``most`` have come as single
+    strings with a digest as their body and their content hash as their anchor.
+    """
+    bitmap, crowded, n_segments = repeated_anchors(documents, most)
+    tasks = n_segments // SEGMENTS_PER_TASK + 1
 
     def cut(batches):
         for batch in slices(batches, SLICE_BYTES):
-            raw, ends, text, first, count, anchor, content = segments(batch.column(1))
+            raw, ends, text, first, count, anchor, content, total = segments(batch.column(1))
             bit = anchor & np.uint64(FILTER_BITS - 1)
             kept = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
             document = batch.column(0).to_numpy()[text[kept]] if len(kept) else np.zeros(0, np.int64)
-            first, count, own = first[kept], count[kept], first[kept] - ends[text[kept]]
+            first, count, own, anchor, content = first[kept], count[kept], first[kept] - ends[text[kept]], anchor[kept], content[kept]
             # Copies within the batch need no comparison elsewhere, so a common segment leaves each batch once.
-            known = later(content[kept], document, own)
-            task = np.where(known, mix(content[kept] + own.astype(np.uint64)), mix(anchor[kept])) % np.uint64(tasks)
-            body = [None if k else raw[a:a + n + LENGTH - 1].tobytes() for k, a, n in zip(known, first, count)]
-            yield pa.RecordBatch.from_arrays([pa.array(task.astype(np.int64)), signed(anchor[kept]), pa.array(document), pa.array(own),
-                                              pa.array(count), pa.array(body, pa.binary())], ["task", "anchor", "doc_id", "start", "n", "body"])
+            known = later(content, document, own)
+            split = ~known & np.isin(bit[kept].astype(np.int64), crowded)
+            whole, cuts = np.flatnonzero(~split), np.flatnonzero(split)
+            body = [None if known[k] else raw[first[k]:first[k] + count[k] + LENGTH - 1].tobytes() for k in whole]
+            yield dealt(anchor[whole], content[whole], document[whole], own[whole], count[whole], known[whole], body)
+            # Equal strings have equal anchors, so nearly all of them meet in one of these parts.
+            cuts = cuts[np.argsort(anchor[cuts], kind="stable")]
+            for low in range(0, len(cuts), SEGMENTS_AT_ONCE):
+                part = cuts[low:low + SEGMENTS_AT_ONCE]
+                earlier, others = single_strings(total, first[part], count[part], document[part], own[part])
+                for (segment, place, length, string), done in ((earlier, True), (others, False)):
+                    of = part[segment]
+                    digests = [None if done else hashlib.blake2b(raw[p:p + LENGTH], digest_size=16).digest() for p in first[of] + place]
+                    yield dealt(string, string, document[of], own[of] + place, length, np.full(len(of), done), digests)
+
+    def dealt(anchor, content, document, start, count, known, body):
+        task = np.where(known, mix(content + start.astype(np.uint64)), mix(anchor)) % np.uint64(tasks)
+        return pa.RecordBatch.from_arrays([pa.array(task.astype(np.int64)), signed(anchor), pa.array(document), pa.array(start), pa.array(count),
+                                           pa.array(body, pa.binary())], ["task", "anchor", "doc_id", "start", "n", "body"])
+
+    return documents.mapInArrow(cut, "task long, anchor long, doc_id long, start long, n long, body binary")
+
+
+def repeated_ranges(documents: DataFrame) -> DataFrame:
+    """Byte ranges (``doc_id``, ``begin``, ``end``) of ``documents`` (id and text) covered by strings that occur earlier."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -162,8 +214,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
             end.append(start[left[segment[last]]] + place[last] + LENGTH)
         return pa.table({"doc_id": np.concatenate(owner), "begin": np.concatenate(begin), "end": np.concatenate(end)})
 
-    rows = documents.mapInArrow(cut, "task long, anchor long, doc_id long, start long, n long, body binary")
-    return rows.groupBy("task").applyInArrow(compare, "doc_id long, begin long, end long")
+    return dealt_segments(documents).groupBy("task").applyInArrow(compare, "doc_id long, begin long, end long")
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -102,6 +102,18 @@ def test_removed_strings_equal_brute_force(spark):
     assert {r[0]: tuple(r)[1:] for r in result.collect()} == brute_removal(rows)
 
 
+def test_a_passage_of_many_documents_makes_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(repeats.dealt_segments, "__defaults__", (20,))
+    draw = random.Random(8)
+    passage, *around = ["".join(draw.choices("abcdefgh ", k=k)) for k in [400] + [150] * 600]
+    rows = [(k, around[2 * k] + passage + around[2 * k + 1]) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    largest = repeats.dealt_segments(docs).where("body is not null").groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert largest <= 20
+    result = repeats.without_repeats(docs).withColumn("digest", F.sha2("kept", 256)).drop("kept")
+    assert {r[0]: tuple(r)[1:] for r in result.collect()} == brute_removal(rows)
+
+
 def test_removed_strings_of_an_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], TEXTS)).count() == 0
 
