@@ -1,8 +1,9 @@
 """Credentials in texts, told apart by how many owners share them.
 
 Known patterns find credentials as such.  Other long tokens of letters and digits
-are reported only when no second owner has them: an example that is copied
-everywhere is harmless, while a token of a single owner may be live.
+are told apart by who has them: an example that is copied everywhere is harmless,
+while a token of one or few owners may be live.  A mirrored text does not make a
+token common, so owners are counted over different texts for that.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ KINDS = (
     ("owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
 )
 KNOWN = len(KINDS) - 1
+# A token that more owners have, in different texts, is taken for a widely copied example.
+FEW_OWNERS = 5
 
 
 def _matches(text, pattern: str, group: int):
@@ -32,27 +35,29 @@ def _matches(text, pattern: str, group: int):
 
 
 def secret_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
-    """One row per document: ``key`` and ``found``, its spans in order.
+    """One row per document: ``key``, and its spans in order, in ``found`` and ``shared``.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` (its
     place in ``KINDS``), and in how many documents (``copies``) and with how many
-    ``owners`` its secret occurs.  Spans of the kind ``owned`` have one owner and
-    overlap no other kind.  Null and empty texts have no spans; unknown owners
-    count as one together.  Repeated rows are reported each on its own.
+    ``owners`` its secret occurs.  Spans of the kind ``owned`` overlap no other
+    kind.  Those with one owner are in ``found``, those with more in ``shared``,
+    and widely copied ones in neither.  Null and empty texts have no spans; unknown
+    owners count as one together.  Repeated rows are reported each on its own.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     matches = F.array(*[F.coalesce(_matches(body, pattern, group), F.array().cast("array<struct<gap:int,size:int,secret:string>>"))
                         for _, pattern, group, _ in KINDS])
-    rows = documents.select(F.col(key).alias("key"), F.col(owner).alias("owner"), matches.alias("matches")).checkpoint()
+    rows = documents.select(F.col(key).alias("key"), F.col(owner).alias("owner"), F.xxhash64(body).alias("content"),
+                            matches.alias("matches")).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())
 
-    by_kind = rows.select("row", "owner", F.posexplode("matches").alias("kind", "of_kind"))
-    each = by_kind.select("row", "owner", "kind", F.posexplode("of_kind").alias("place", "match"))
+    by_kind = rows.select("row", "owner", "content", F.posexplode("matches").alias("kind", "of_kind"))
+    each = by_kind.select("row", "owner", "content", "kind", F.posexplode("of_kind").alias("place", "match"))
     so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("match.gap") + F.col("match.size")).over(so_far)
     least = F.element_at(F.array(*[F.lit(size) for *_, size in KINDS]), F.col("kind") + 1)
-    spans = each.select("row", "owner", "kind", end.alias("end"), (end - F.col("match.size")).alias("start"),
+    spans = each.select("row", "owner", "content", "kind", end.alias("end"), (end - F.col("match.size")).alias("start"),
                         F.sha2("match.secret", 256).alias("secret"), (F.char_length("match.secret") >= least).alias("long_enough"))
     around = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     covered = F.max(F.when((F.col("kind") < KNOWN) & F.col("long_enough"), F.col("end"))).over(around)
@@ -61,10 +66,17 @@ def secret_spans(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     by_owner = spans.groupBy("secret", "row", "owner").agg(F.lit(1).alias("one")).groupBy("secret", "owner").agg(F.count("*").alias("n"))
     shared = by_owner.groupBy("secret").agg(F.sum("n").alias("copies"), F.count("*").alias("owners"))
-    told = spans.join(shared, "secret").where((F.col("kind") < KNOWN) | (F.col("owners") == 1))
-    found = told.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "copies", "owners"))).alias("found"))
+    # All copies of a text count for one of its owners.
+    by_text = spans.where(F.col("kind") == KNOWN).groupBy("secret", "content").agg(F.min("owner").alias("owner"))
+    common = by_text.groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("n")).where(F.col("n") > FEW_OWNERS)
+    told = spans.join(shared, "secret").join(common.select("secret", F.lit(True).alias("common")), "secret", "left")
+    told = told.where((F.col("kind") < KNOWN) | F.col("common").isNull())
+    span, alone = F.struct("start", "kind", "end", "copies", "owners"), (F.col("kind") < KNOWN) | (F.col("owners") == 1)
+    found = told.groupBy("row").agg(F.sort_array(F.collect_list(F.when(alone, span))).alias("found"),
+                                    F.sort_array(F.collect_list(F.when(~alone, span))).alias("shared"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,copies:bigint,owners:bigint>>")
-    return rows.select("key", "row").join(found, "row", "left").select(F.col("key").alias(key), F.coalesce("found", none).alias("found"))
+    return rows.select("key", "row").join(found, "row", "left").select(
+        F.col("key").alias(key), F.coalesce("found", none).alias("found"), F.coalesce("shared", none).alias("shared"))
 
 
 def _count(kind: int):
@@ -77,10 +89,14 @@ def _listed(spans):
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans, and how many belong to a single owner."""
+    """Credentials in every document: counts by kind, all spans, how many belong to a single owner, and tokens of few owners.
+
+    ``shared_spans`` lists the latter as start, end, documents and owners that have the token.
+    """
     found = secret_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     counts = [_count(kind) for kind in range(len(KINDS))]
     single = F.size(F.filter("found", lambda x: x.owners == 1)).cast("long").alias("n_single_owner")
     base = F.filter("found", lambda x: x.kind < KNOWN)
+    shared = F.array_join(F.transform("shared", lambda x: F.concat_ws(":", x.start, x.end, x.copies, x.owners)), ",")
     return found.select("doc_id", *counts[:KNOWN], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
-                        counts[KNOWN], single)
+                        counts[KNOWN], single, F.size("shared").cast("long").alias("n_shared"), shared.alias("shared_spans"))

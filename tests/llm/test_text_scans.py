@@ -42,6 +42,16 @@ def test_only_single_owners_reveal_unknown_tokens(spark):
     assert found == {1: [(4, 2, 1)], 2: [(6, 2, 1)], 3: [], 4: []}
 
 
+def test_tokens_in_mirrored_texts_are_reported_and_examples_are_not(spark):
+    # Made up for the test; none of these opens anything.
+    own, example = "Zk3-" * 6 + "q9", "Example_Token_000000001"
+    rows = [(k, f"use {own} here", f"mirror{k}") for k in range(8)] + [(8, f"again {own}", "other")]
+    rows += [(10 + k, f"page {k}: {example}", f"site{k}") for k in range(8)]
+    found = {r["doc_id"]: (r["found"], [(x.start, x.copies, x.owners) for x in r["shared"]])
+             for r in secrets.secret_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{k: ([], [(4, 9, 9)]) for k in range(8)}, 8: ([], [(6, 9, 9)]), **{10 + k: ([], []) for k in range(8)}}
+
+
 def test_benchmark_items_are_found_in_copied_and_edited_form(spark):
     draw = random.Random(6)
 
