@@ -4,21 +4,22 @@ Each slice of the corpus gets an index over its word numbers: all places in the
 order of the words that follow them.  Extending every interval of equal phrases
 by the word before it lists all phrases one word longer with their counts.
 Counts are then summed over the slices.  A phrase can only be frequent if its
-parts are, so longer ones are counted where all their word pairs are frequent.
+parts are, so longer ones are counted where all their word pairs are frequent,
+and pairs are first counted by key alone.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from xxhash import xxh64_intdigest
 
 from monthwise.llm.suffixes import sort_names
-from monthwise.llm.text import slices
+from monthwise.llm.text import GOLDEN, mix, signed, slices
 from monthwise.session import ensure_checkpoint_dir
 
 MIN_COUNT = 30
@@ -31,6 +32,8 @@ NO_LANGUAGE = "und"
 
 # A fixed number of bits marks which phrases may be frequent; phrases that share a bit are counted in vain, never lost.
 FILTER_BITS = 1 << 27
+# Keys keep the upper 40 bits of a hash: enough to tell a trillion pairs apart, and they take less room.
+KEY_SHIFT = np.uint64(24)
 
 # Letters in lower case; marks that end a piece, and all line breaks, become line feeds; tabs become spaces.
 FOLDED = bytes(10 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -74,51 +77,80 @@ def spelled(places: np.ndarray, words: np.ndarray, names: pa.Array, size: int) -
     return pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
 
 
-def frequent_slots(counts: DataFrame) -> np.ndarray:
-    """One bit for each checksum of a frequent phrase, packed; as large for any corpus."""
-    at = F.crc32(F.concat_ws(" ", "lang", "phrase")) % FILTER_BITS + 1
-    marked = counts.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+def word_hashes(language: str, names: pa.Array) -> np.ndarray:
+    """Hashes of a language's words, the same as Spark's ``xxhash64`` of language, space and word."""
+    start = f"{language} ".encode()
+    return np.fromiter((xxh64_intdigest(start + name, 42) for name in names.to_pylist()), np.uint64, len(names)) >> KEY_SHIFT
+
+
+def pair_keys(places: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of the word pairs at the given places."""
+    return mix(hashes[words[places] - 1] * GOLDEN + hashes[words[places + 1] - 1]) >> KEY_SHIFT
+
+
+def frequent_bits(keys: DataFrame) -> np.ndarray:
+    """One bit for each remainder of a ``key``, packed; as large for any corpus."""
+    at = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    marked = keys.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     packed = np.zeros(FILTER_BITS // 8, np.uint8)
     for bucket, bits in marked.collect():
         packed[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return packed
 
 
-def may_be_frequent(packed: np.ndarray, language: str, phrases: pa.Array) -> np.ndarray:
-    start = zlib.crc32(f"{language} ".encode())
-    at = np.fromiter((zlib.crc32(phrase, start) for phrase in phrases.to_pylist()), np.int64, len(phrases)) % FILTER_BITS
-    return (packed[at >> 3] >> (at & 7) & 1).astype(bool)
+def passes(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys % np.uint64(FILTER_BITS)
+    return (packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def cut_at_rare(words: np.ndarray, names: pa.Array, packed: np.ndarray, language: str, size: int) -> np.ndarray:
+def cut_at_rare(words: np.ndarray, hashes: np.ndarray, packed: np.ndarray, size: int) -> np.ndarray:
     """Word numbers with a 0 wherever no frequent phrase can pass: at rare words, or between the words of rare pairs."""
     if size == 1:
-        return words * np.append(False, may_be_frequent(packed, language, names))[words]
+        return words * np.append(False, passes(packed, hashes))[words]
     at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-    _, example, pair = np.unique(words[at] * (len(names) + 1) + words[at + 1], return_index=True, return_inverse=True)
-    frequent = may_be_frequent(packed, language, spelled(at[example], words, names, 2))
-    return np.insert(words, at[~frequent[pair]] + 1, 0)
+    return np.insert(words, at[~passes(packed, pair_keys(at, words, hashes))] + 1, 0)
+
+
+def word_parts(batches: Iterable[pa.RecordBatch], packed: np.ndarray | None = None,
+               size: int = 0) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
+    """Language, word numbers, words and their hashes of each slice and language, cut at rare parts of ``size`` words."""
+    for batch in slices(batches):
+        for language in batch.column(0).unique().to_pylist():
+            words, names = numbered_words(batch.column(1).filter(pc.equal(batch.column(0), language)))
+            hashes = word_hashes(language, names) if size else None
+            yield language, cut_at_rare(words, hashes, packed, size) if size else words, names, hashes
+
+
+def frequent_pairs(texts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+    """The ``key`` of each pair of frequent ``words`` that occurs ``min_count`` times.
+
+    Pairs that share a key are counted together, so some of these are not frequent, but no frequent one is missing.
+    """
+    keys = words.select(F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), int(KEY_SHIFT)).alias("key"))
+    packed = texts.sparkSession.sparkContext.broadcast(frequent_bits(keys))
+
+    def count(batches):
+        for _, words, _, hashes in word_parts(batches, packed.value, 1):
+            *_, (places, counts) = intervals(words, 2)
+            yield pa.RecordBatch.from_arrays([signed(pair_keys(places, words, hashes)), pa.array(counts)], ["key", "a"])
+
+    return texts.mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
 
-def count_phrases(texts: DataFrame, sizes: list[int], frequent: DataFrame | None = None) -> DataFrame:
-    """Occurrences of every phrase of the given sizes in ``lang``, ``text`` rows: ``lang``, ``size``, ``phrase``, ``a``.
+def count_phrases(texts: DataFrame, sizes: range, pairs: DataFrame | None = None) -> DataFrame:
+    """Occurrences ``a`` of every phrase of the given sizes in ``lang``, ``text`` rows, by ``lang``, ``size`` and ``phrase``.
 
-    ``frequent`` holds the frequent words or word pairs; phrases of others are left out.
+    With ``pairs``, keys of frequent word pairs, phrases that hold another pair are left out.
     """
-    part = min(sizes[0] - 1, 2)
-    packed = texts.sparkSession.sparkContext.broadcast(frequent_slots(frequent)) if part else None
+    packed = texts.sparkSession.sparkContext.broadcast(frequent_bits(pairs)) if pairs else None
 
     def count(batches):
-        for batch in slices(batches):
-            for language in batch.column(0).unique().to_pylist():
-                words, names = numbered_words(batch.column(1).filter(pc.equal(batch.column(0), language)))
-                if part:
-                    words = cut_at_rare(words, names, packed.value, language, part)
-                for size, (places, counts) in enumerate(intervals(words, sizes[-1]), 1):
-                    if size in sizes and len(places):
-                        phrases = spelled(places, words, names, size).cast(pa.string())
-                        yield pa.RecordBatch.from_arrays([pa.array([language] * len(places)), pa.array(np.full(len(places), size, np.int32)),
-                                                          phrases, pa.array(counts)], ["lang", "size", "phrase", "a"])
+        for language, words, names, _ in word_parts(batches, packed and packed.value, 2 if packed else 0):
+            for size, (places, counts) in enumerate(intervals(words, sizes[-1]), 1):
+                if size in sizes:
+                    phrases = spelled(places, words, names, size).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(places), pa.string()), pa.array(np.full(len(places), size, np.int32)),
+                                                      phrases, pa.array(counts)], ["lang", "size", "phrase", "a"])
 
     return texts.mapInArrow(count, "lang string, size int, phrase string, a long").groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
 
@@ -167,11 +199,10 @@ def collocations(documents: DataFrame, text: str = "text", language: str = "lang
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    words = count_phrases(texts, [1]).checkpoint()
     enough = F.col("a") >= min_count
-    pairs = count_phrases(texts, [2], words.where(enough)).where(enough).checkpoint()
-    longer = count_phrases(texts, list(range(3, MAX_WORDS + 1)), pairs).where(enough).checkpoint()
-    frequent = words.where(enough).union(pairs).union(longer)
+    words = count_phrases(texts, range(1, 2)).checkpoint()
+    pairs = frequent_pairs(texts, words.where(enough), min_count)
+    frequent = words.where(enough).union(count_phrases(texts, range(2, MAX_WORDS + 1), pairs).where(enough)).checkpoint()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = cohesion(uncovered(frequent), frequent).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= reported)
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
