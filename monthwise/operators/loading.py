@@ -48,16 +48,25 @@ def pick_one(df: DataFrame, partition: list[str], order: list[str], largest: boo
     return picked.select(*partition, *[F.col(f"_row.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
+def with_run_date(payloads_table: DataFrame) -> DataFrame:
+    """Payloads with the run they belong to: their own ``run_date``, else the date on which they were requested.
+
+    A fetch states the run, because its retries can fall on a later day.
+    """
+    if "run_date" in payloads_table.columns:
+        return payloads_table
+    return payloads_table.withColumn("run_date", F.to_date("requested_at"))
+
+
 # --- series -----------------------------------------------------------------------------------------------------
 
 def counted_batches(batches: DataFrame) -> DataFrame:
     """Landed series requests that count: the highest attempt of each series,
-    window and run date (``run_date`` is the date of ``requested_at``).
+    window and run date.
 
     Exact copies of one ``batch_id`` fall out with the other attempts.
     """
-    with_run = batches.withColumn("run_date", F.to_date("requested_at"))
-    return pick_one(with_run, ["series_id", "window_start", "window_end", "run_date"], ["attempt", "batch_id"],
+    return pick_one(with_run_date(batches), ["series_id", "window_start", "window_end", "run_date"], ["attempt", "batch_id"],
                     largest=True)
 
 
@@ -222,8 +231,7 @@ def _unit_report(counted: DataFrame, violations: DataFrame, sent: DataFrame, ins
 def counted_pages(pages: DataFrame) -> DataFrame:
     """Survey pages that count: the highest attempt of each economy, run date
     and page offset."""
-    with_run = pages.withColumn("run_date", F.to_date("requested_at"))
-    return pick_one(with_run, ["economy_id", "run_date", "page_skip"], ["attempt", "request_id"], largest=True)
+    return pick_one(with_run_date(pages), ["economy_id", "run_date", "page_skip"], ["attempt", "request_id"], largest=True)
 
 
 def decode_counted_survey(counted: DataFrame) -> DataFrame:
@@ -289,7 +297,7 @@ def failed_fetches(batches: DataFrame) -> DataFrame:
 
     An array that came with another status is reported as ``truncated``.
     """
-    with_run = batches.withColumn("run_date", F.to_date("requested_at"))
+    with_run = with_run_date(batches)
     window = ["series_id", "window_start", "window_end", "run_date"]
     last = F.struct(F.col("attempt"), F.col("batch_id"), F.col("http_status"), F.col("body"))
     per_window = with_run.groupBy(*window).agg(
@@ -314,12 +322,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
     last fewer.
     """
     counted = counted_pages(pages)
-    parsed = F.from_json(F.col("body"), schemas.SURVEY_PAYLOAD)
-    n_items = F.when(payloads.is_json_object(F.col("body")), F.size(parsed["value"]))
-    per_page = counted.select(
-        "economy_id", "run_date", "page_skip", "page_top",
-        F.when(parsed["value"].isNotNull() & payloads.is_json_object(F.col("body")), n_items).alias("n_items"),
-    )
+    per_page = counted.select("economy_id", "run_date", "page_skip", "page_top", payloads.page_items(F.col("body")).alias("n_items"))
     chains = per_page.groupBy("economy_id", "run_date").agg(
         F.count(F.lit(1)).alias("pages"),
         F.coalesce(F.sum("n_items"), F.lit(0)).cast("long").alias("items"),

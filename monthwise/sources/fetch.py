@@ -9,7 +9,8 @@ what arrived, retries included.
 
 Series fetch function: ``fetch(series_id, start_text, end_text) -> (status, body)``
 with dates as ``dd/MM/yyyy``.  Survey fetch function:
-``fetch(resource, filter_text, skip, top) -> (status, body)``.
+``fetch(resource, filter_text, skip, top) -> (status, body)``.  Request columns
+named in ``context`` are passed on to either by name.
 """
 
 from __future__ import annotations
@@ -55,10 +56,10 @@ def _page_items(body) -> int | None:
     return len(value) if isinstance(value, list) else None
 
 
-def _call(fetch, args, clock):
+def _call(fetch, args, context, clock):
     started = clock()
     try:
-        status, body = fetch(*args)
+        status, body = fetch(*args, **context)
     except Exception as exc:
         status, body = 599, f"<error>{type(exc).__name__}</error>"
     return started, int(status), body
@@ -66,7 +67,7 @@ def _call(fetch, args, clock):
 
 def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3,
                          waits: tuple[float, ...] = (2.0, 4.0), max_parallel: int = 8,
-                         clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
+                         clock: Callable[[], dt.datetime] = dt.datetime.now, context: tuple[str, ...] = ()) -> DataFrame:
     """Fetch every request window; one output row per attempt.
 
     ``requests`` needs ``series_id, economy_id, indicator, series_group,
@@ -79,8 +80,9 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for frame in batches for row in frame.itertuples(index=False)):
             args = (row.series_id, row.window_start.strftime("%d/%m/%Y"), row.window_end.strftime("%d/%m/%Y"))
+            given = {name: getattr(row, name) for name in context}
             for attempt in range(1, attempts + 1):
-                started, status, body = _call(fetch, args, clock)
+                started, status, body = _call(fetch, args, given, clock)
                 yield pd.DataFrame([(row.series_id, row.economy_id, row.indicator, row.series_group,
                                      row.window_start, row.window_end, started, attempt, status, body, clock())],
                                    columns=columns)
@@ -90,17 +92,18 @@ def fetch_series_windows(requests: DataFrame, fetch: Callable, attempts: int = 3
                     time.sleep(waits[min(attempt - 1, len(waits) - 1)])
 
     cols = ["series_id", "economy_id", "indicator", "series_group", "window_start", "window_end"]
-    fetched = requests.select(*cols).repartition(max_parallel, "series_id").mapInPandas(run, SERIES_ATTEMPT_SCHEMA)
+    fetched = requests.select(*cols, *context).repartition(max_parallel, "series_id").mapInPandas(run, SERIES_ATTEMPT_SCHEMA)
     attempt = F.xxhash64("series_id", "window_start", "window_end", "requested_at", "attempt")
     return fetched.withColumn("batch_id", attempt).select(*schemas.SERIES_BATCHES.fieldNames())
 
 
 def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 1000, attempts: int = 3,
                         waits: tuple[float, ...] = (2.0, 4.0), max_parallel: int = 8,
-                        clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
+                        clock: Callable[[], dt.datetime] = dt.datetime.now, context: tuple[str, ...] = ()) -> DataFrame:
     """Page through every survey request; one output row per page attempt.
 
-    ``requests`` needs ``economy_id, resource, filter``.  Pages of
+    ``requests`` needs ``economy_id, resource, filter``, and may give the
+    ``page_skip`` at which to begin.  Pages of
     ``page_top`` items are requested at offsets 0, top, 2 x top, ... until the
     first page with fewer items, however many there are; each is passed on as it
     arrives.  A page without a ``value`` array is retried;
@@ -111,10 +114,11 @@ def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 10
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for frame in batches for row in frame.itertuples(index=False)):
-            skip, items = 0, page_top
+            skip, items = int(row.page_skip), page_top
+            given = {name: getattr(row, name) for name in context}
             while items is not None and items >= page_top:
                 for attempt in range(1, attempts + 1):
-                    started, status, body = _call(fetch, (row.resource, row.filter, skip, page_top), clock)
+                    started, status, body = _call(fetch, (row.resource, row.filter, skip, page_top), given, clock)
                     yield pd.DataFrame([(row.economy_id, row.resource, row.filter, skip, page_top,
                                          started, attempt, status, body)], columns=columns)
                     items = _page_items(body) if status == 200 else None
@@ -124,7 +128,9 @@ def fetch_survey_chains(requests: DataFrame, fetch: Callable, page_top: int = 10
                         time.sleep(waits[min(attempt - 1, len(waits) - 1)])
                 skip += page_top
 
-    fetched = (requests.select("economy_id", "resource", "filter").repartition(max_parallel, "economy_id")
+    begin = requests if "page_skip" in requests.columns else requests.withColumn("page_skip", F.lit(0))
+    others = [name for name in context if name not in ("economy_id", "page_skip")]
+    fetched = (begin.select("economy_id", "resource", "filter", "page_skip", *others).repartition(max_parallel, "economy_id")
                .mapInPandas(run, SURVEY_PAGE_SCHEMA))
     attempt = F.xxhash64("economy_id", "filter", "page_skip", "requested_at", "attempt")
     return fetched.withColumn("request_id", attempt).select(*schemas.SURVEY_PAGES.fieldNames())

@@ -28,8 +28,15 @@ def is_json_array(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is a complete JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object; neither a truncated one is, nor one with text after it."""
+    as_member = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    return F.json_object_keys(body).isNotNull() & F.json_object_keys(as_member).isNotNull()
+
+
+def page_items(body: Column) -> Column:
+    """Number of answers on a survey page; NULL unless the body is an object with a ``value`` array."""
+    value = F.from_json(body, schemas.SURVEY_PAYLOAD)["value"]
+    return F.when(is_json_object(body) & value.isNotNull(), F.size(value))
 
 
 def body_kind(body: Column) -> Column:
