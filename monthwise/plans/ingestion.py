@@ -17,6 +17,7 @@ from monthwise.operators.sinks import append_rows
 from monthwise.session import ensure_checkpoint_dir, new_work_dir
 from monthwise.sources import catalog as catalog_source
 from monthwise.sources import payloads, planning
+from monthwise.sources.commits import CommittedTables
 from monthwise.sources.tables import Warehouse, existing_folders, read_table
 
 
@@ -141,37 +142,61 @@ def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appe
     return SeriesLoad(table, result, appended_path)
 
 
-def write_outcome(result: loading.LoadResult, folder: str, table: str) -> None:
-    """Append a load's report, its violations and the bodies that could not be read to tables below ``folder``."""
-    append_rows(result.report, f"{folder}/{table}_report")
-    append_rows(result.violations, f"{folder}/{table}_violations")
+def outcome_tables(result: loading.LoadResult, table: str) -> dict[str, DataFrame]:
+    """All that a load writes: new rows with their run, its report and violations, and the bodies that could not be read."""
     key = result.violations.columns[0]
     unread = result.violations.where("failure = 'bad_body'").select(key)
-    append_rows(result.counted.join(unread, key, "left_semi"), f"{folder}/{table}_quarantine")
+    return {table: result.inserted, f"{table}_report": result.report, f"{table}_violations": result.violations,
+            f"{table}_quarantine": result.counted.join(unread, key, "left_semi")}
 
 
-def series_incremental_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the landed series payloads; returns the whole stored table afterwards.
+@dataclass
+class LoadedLanding:
+    """What loading one landing did: the stored table before and after it, its new rows with their run, and its report."""
+
+    before: DataFrame
+    table: DataFrame
+    inserted: DataFrame
+    report: DataFrame
+
+
+def _landing_name(landed: DataFrame, key: str) -> str:
+    """A name that the same payloads always get, however often each has landed."""
+    count, total = landed.select(key).distinct().agg(F.count("*"), F.sum(F.xxhash64(key).cast("decimal(38,0)"))).first()
+    return f"{count}-{int(total or 0) % (1 << 64):x}"
+
 
-    The report per unit, the violations and unreadable bodies are written beside the new rows.
+def load_landing(spark: SparkSession, base_dir: str, table: str, landed: DataFrame, work_dir: str) -> LoadedLanding:
+    """Load landed payloads into ``observations`` or ``forecast_surveys``.
+
+    New rows, report, violations and unreadable bodies are written below
+    ``work_dir`` as one step.  A load that was stopped counts as not begun, and
+    the same landing is loaded once, so running it again leaves each row and
+    report line once.
     """
+    ensure_checkpoint_dir(spark)
+    tables = CommittedTables(spark, work_dir)
+    step = f"{table}-{_landing_name(landed, landed.columns[0])}"
+    before = read_table(spark, base_dir, table, *tables.folders(table, before=step))
+    if step not in tables.steps():
+        load = loading.load_series if table == "observations" else loading.load_surveys
+        result = load(before, landed, cache=True).materialised()
+        tables.commit(step, **outcome_tables(result, table))
+        result.release()
+    after = read_table(spark, base_dir, table, *tables.folders(table))
+    return LoadedLanding(before, after, tables.written_by(step, table), tables.written_by(step, f"{table}_report"))
+
+
+def series_incremental_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the landed series payloads; returns the whole stored table afterwards."""
     work = work_dir or new_work_dir(spark, "series-load")
-    load = load_series_into(spark, base_dir, Warehouse(spark, base_dir).batches, f"{work}/observations")
-    write_outcome(load.result, work, "observations")
-    load.result.release()
-    return load.table
+    return load_landing(spark, base_dir, "observations", Warehouse(spark, base_dir).batches, work).table
 
 
 def survey_incremental_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the landed survey pages; returns the whole stored table afterwards.
-
-    The report per unit, the violations and unreadable pages are written beside the new rows.
-    """
+    """Load the landed survey pages; returns the whole stored table afterwards."""
     work = work_dir or new_work_dir(spark, "survey-load")
-    load = load_surveys_into(spark, base_dir, Warehouse(spark, base_dir).pages, f"{work}/forecast_surveys")
-    write_outcome(load.result, work, "forecast_surveys")
-    load.result.release()
-    return load.table
+    return load_landing(spark, base_dir, "forecast_surveys", Warehouse(spark, base_dir).pages, work).table
 
 
 # --- gate -----------------------------------------------------------------------------------------------------------
@@ -243,21 +268,18 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     """
     wh = Warehouse(spark, base_dir)
     work = work_dir or new_work_dir(spark, "daily-ingestion")
-    retried = existing_folders(spark, [f"{work}/observations"])
-    series = load_series_into(spark, base_dir, wh.batches, f"{work}/observations")
-    surveys = load_surveys_into(spark, base_dir, wh.pages, f"{work}/forecast_surveys")
-    # A retry inserts only what its first attempt left out; the gate judges the run as a whole.
-    judged = loading.load_series(wh.observations, wh.batches) if retried else series.result
-    gate = quality_gate(judged.report, judged.inserted, wh.observations, wh.registry)
+    series = load_landing(spark, base_dir, "observations", wh.batches, work)
+    surveys = load_landing(spark, base_dir, "forecast_surveys", wh.pages, work)
+    gate = quality_gate(series.report, series.inserted, series.before, wh.registry)
 
     runs = run_dates(wh.batches, wh.pages)
     run_col = F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_date")
     expected_series = (wh.registry.where(F.col("active")).select("economy_id", F.col("series_group").alias("source"))
                        .distinct().select("*", run_col))
-    series_report = series.result.report.select(
+    series_report = series.report.select(
         "economy_id", F.col("series_group").alias("source"), "run_date", "rows_sent", "rows_inserted", "accepted")
     series_rows = expected_series.join(series_report, ["economy_id", "source", "run_date"], "left")
-    survey_rows = surveys.result.report.select(
+    survey_rows = surveys.report.select(
         "economy_id", F.lit(settings.SURVEY_SOURCE).alias("source"), "run_date", "rows_sent", "rows_inserted",
         "accepted")
     rows = series_rows.unionByName(survey_rows)
@@ -271,8 +293,6 @@ def daily_ingestion_run(spark: SparkSession, base_dir: str, work_dir: str | None
     out = out.checkpoint(eager=True)
     signals = gate.where(F.col("passed")).select("economy_id", "run_date")
     emit_signals(spark, signals, f"{work}/refresh_signals")
-    series.result.release()
-    surveys.result.release()
     return out
 
 

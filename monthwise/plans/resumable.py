@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from monthwise import schemas
 from monthwise.operators import loading
-from monthwise.operators.commits import CommittedTables
+from monthwise.sources.commits import CommittedTables
 from monthwise.plans.fetching import Source
 from monthwise.session import ensure_checkpoint_dir
 from monthwise.sources import payloads, planning

@@ -20,6 +20,11 @@ class CommittedTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def written_by(self, step: str, table: str) -> DataFrame:
+        """The rows that one step added to a table."""
+        part = self.parts()[self.steps().index(step)]
+        return self.spark.read.parquet(f"{self.folder}/{table}/{part}")
+
     def _path(self, *names: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.folder, *names]))
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,9 +52,10 @@ class CommittedTables:
         if not files.createNewFile(path):
             raise FileExistsError(str(path))
 
-    def _folders(self, table: str) -> list[str]:
-        held = []
-        for part in self.parts():
+    def folders(self, table: str, before: str | None = None) -> list[str]:
+        """Folders of a table's complete parts in order; with ``before``, only those of steps before that one."""
+        held, steps = [], self.steps()
+        for part in self.parts()[:steps.index(before) if before in steps else None]:
             path, files = self._path(table, part)
             if files.exists(path):
                 held.append(str(path))
@@ -57,7 +63,7 @@ class CommittedTables:
 
     def read(self, table: str, schema=None) -> DataFrame | None:
         """All rows of a table, or None before the first step that adds to it (no rows if ``schema`` is given)."""
-        folders = self._folders(table)
+        folders = self.folders(table)
         if folders:
             reader = self.spark.read.schema(schema) if schema else self.spark.read
             return reader.parquet(*folders)
@@ -65,5 +71,5 @@ class CommittedTables:
 
     def newest(self, table: str) -> DataFrame | None:
         """The rows that the last step wrote to a table that is replaced whole each time, or None before the first."""
-        folders = self._folders(table)
+        folders = self.folders(table)
         return self.spark.read.parquet(folders[-1]) if folders else None

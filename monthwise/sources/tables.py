@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise import schemas
+from monthwise.sources.commits import CommittedTables
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -57,7 +58,7 @@ class Warehouse:
         self.loads_dir = loads_dir
 
     def table(self, name: str) -> DataFrame:
-        appended = existing_folders(self.spark, [f"{self.loads_dir}/{name}"]) if self.loads_dir else []
+        appended = CommittedTables(self.spark, self.loads_dir).folders(name) if self.loads_dir else []
         return read_table(self.spark, self.base_dir, name, *appended)
 
     @property

@@ -144,3 +144,12 @@ def test_series_resume_dates_backfill_a_new_series(spark):
     got = {r.series_id: (r.resume_date, r.is_backfill)
            for r in planning.series_resume_dates(registry, obs, "2026-12-15").collect()}
     assert got == {1: (dt.date(2026, 11, 1), False), 2: (dt.date(2016, 1, 1), True)}
+
+
+def test_survey_page_with_text_after_the_object_is_bad(spark):
+    # Deliberately broken pages, made up for the test.
+    bodies = ['{"value": []} <html>', '{"value": []}{}', '{"value": []', '{"value": [{"Data": "2026-12-04", "Mediana": 4.5}]}\n']
+    pages = spark.createDataFrame([(k, 1, 0, 1, body) for k, body in enumerate(bodies)],
+                                  "request_id long, economy_id long, page_skip int, attempt int, body string")
+    rows = payloads.decode_survey(pages).orderBy("request_id").collect()
+    assert [(r.position, r.error) for r in rows] == [(None, "bad_body")] * 3 + [(1, None)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise import schemas
-from monthwise.operators.commits import CommittedTables
+from monthwise.sources.commits import CommittedTables
 from monthwise.plans import fetching, resumable
 from monthwise.sources import fetch
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import loading
 from monthwise.plans import ingestion, marts, quality
+from monthwise.sources.commits import CommittedTables
 from monthwise.sources.tables import Warehouse
 
 
@@ -21,13 +22,17 @@ def test_loaded_rows_reach_the_transform_and_the_next_load(spark, small_dir, scr
 
 
 def test_a_load_writes_its_report_violations_and_unread_bodies(spark, small_dir, scratch):
-    ingestion.series_incremental_load(spark, small_dir, scratch)
-    inserted = spark.read.parquet(f"{scratch}/observations").count()
-    assert spark.read.parquet(f"{scratch}/observations_report").agg(F.sum("rows_inserted")).first()[0] == inserted
-    violations = spark.read.parquet(f"{scratch}/observations_violations")
+    for _ in range(2):
+        ingestion.series_incremental_load(spark, small_dir, scratch)
+    written = CommittedTables(spark, scratch)
+    inserted = written.read("observations").count()
+    report = written.read("observations_report")
+    assert report.count() == report.select(loading.SERIES_UNIT).distinct().count()
+    assert report.agg(F.sum("rows_inserted")).first()[0] == inserted
+    violations = written.read("observations_violations")
     assert violations.count() == ingestion.series_contract_violations(spark, small_dir).count()
     unread = violations.where("failure = 'bad_body'").select("batch_id").distinct().count()
-    assert spark.read.parquet(f"{scratch}/observations_quarantine").count() == unread
+    assert written.read("observations_quarantine").count() == unread
 
 
 def test_marts_are_written_as_tables(spark, small_dir, scratch):
