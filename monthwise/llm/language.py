@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from monthwise.llm.text import slices
+from monthwise.llm.text import even_sample, slices
 
 PROFILE_SIZE = 400
 # Labelled documents that profiles are learned from, about; ranks of frequent n-grams need no more.
@@ -54,9 +54,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
     many, drawn by text hash.  Rows without a language or text are left out.
     """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
-    total = rows.count()
-    if total > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_documents / total))
+    rows = even_sample(rows, max_documents)
 
     def count(batches):
         for batch in slices(batches):

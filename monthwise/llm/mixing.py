@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from monthwise.llm.text import even_sample
 from monthwise.session import ensure_checkpoint_dir
 
 # Labelled documents that the word model is learned from, about, and the words it keeps.
@@ -34,9 +35,7 @@ def learn_words(labelled: DataFrame, text: str = "text", domain: str = "lang", m
     that many, drawn by text hash.  The table never has more than ``vocabulary`` rows.
     """
     rows = labelled.select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text")).dropna()
-    total = rows.count()
-    if total > max_documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_documents / total))
+    rows = even_sample(rows, max_documents)
     counts = rows.select("domain", F.explode(F.split("text", " ")).alias("word")).groupBy("domain", "word").agg(F.count("*").alias("n")).checkpoint()
     sizes = {row["domain"]: row["n"] for row in counts.groupBy("domain").agg(F.sum("n").alias("n")).collect()}
     names = sorted(sizes)

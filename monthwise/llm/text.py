@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
 # Odd multipliers that spread 64-bit hashes (the golden ratio and the finaliser of a common mixer).
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +32,22 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield batch.slice(start, rows)
 
 
+def hash_bound(wanted: int, total: int) -> int:
+    """The 64-bit hash below which about ``wanted`` of ``total`` rows lie, however many there are."""
+    return wanted * (1 << 64) // total - (1 << 63)
+
+
+def even_sample(rows: DataFrame, wanted: int) -> DataFrame:
+    """All ``rows`` up to ``wanted``, else about that many, drawn by the hash of their ``text``; never none of many."""
+    total = rows.count()
+    if total <= wanted:
+        return rows
+    drawn = rows.where(F.xxhash64("text") < hash_bound(wanted, total))
+    if drawn.isEmpty():
+        raise ValueError(f"no text was drawn from {total} rows; they hold too few different texts")
+    return drawn
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * MIX_A

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.llm import language, mixing, quality
+from monthwise.llm.text import even_sample, hash_bound
 
 WORDS = {"en": "the house and water with light under stone over green river that which when".split(),
          "de": "das haus und wasser mit licht unter stein der fluss welcher nicht auch schon".split(),
@@ -76,3 +77,13 @@ def test_rates_of_odd_texts(spark, texts):
     assert rated == {1: 0, 2: 0, 3: 1, 4: 2}
     assert mixing.mixing_rates(odd.limit(0), texts).count() == 0
     assert mixing.mixing_rates(odd, texts.limit(0)).count() == 4
+
+
+def test_samples_of_any_size(spark):
+    for total in (20_001, 10 ** 9, 50 * 10 ** 9, 10 ** 15):
+        share = (hash_bound(20_000, total) + (1 << 63)) / (1 << 64)
+        assert share * total == pytest.approx(20_000, rel=1e-3)
+    rows = spark.range(30_000).select(F.col("id").cast("string").alias("text"))
+    assert 800 < even_sample(rows, 1000).count() < 1200 and even_sample(rows, 30_000).count() == 30_000
+    with pytest.raises(ValueError):
+        even_sample(spark.range(5000).select(F.lit("one text").alias("text")), 1)

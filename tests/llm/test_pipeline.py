@@ -39,6 +39,15 @@ def test_stages_take_effect_and_keep_clean_documents(spark, corpus):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_stages_keep_columns_with_any_name(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").selectExpr("*", "'a' kept_text", "'b' quality_score", "'c' copies", "'d' copy", "'e' document", "7 key")
+    docs = docs.union(docs.where("doc_id = 5"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, corpus)
+        assert kept.columns == docs.columns and kept.selectExpr("concat(kept_text, quality_score, copies, copy, document)").distinct().first()[0] == "abcde", name
+        assert stage(spark, docs.limit(0), corpus).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizer files")
 def test_whole_run_packs_what_is_left(spark, corpus):
     packed = {r["doc_id"] for r in corpus_pipeline.run(spark, corpus).collect()}
