@@ -17,9 +17,8 @@ from monthwise.session import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of sufficient quality; the score is learned from the marked ones among them."""
     ranking = quality.learn_ranking(quality.labelled_documents(spark, docs, sf_dir))
-    scored = quality.score(docs.withColumn("kept_text", F.col("text")), ranking)
-    kept = scored.where(F.col("quality_score") >= quality.ACCEPTED_SCORE)
-    return kept.withColumnRenamed("kept_text", "text").select(docs.columns)
+    scored = quality.score(docs.select(F.struct("*").alias("document"), "text"), ranking)
+    return scored.where(F.col("quality_score") >= quality.ACCEPTED_SCORE).select("document.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +37,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, and those of small languages more often."""
     more = mixing.mixing_rates(docs, docs).where("copies > 1").select("doc_id", "copies")
-    repeated = docs.join(more, "doc_id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))
-    return repeated.select(docs.columns)
+    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
+    return docs.select("doc_id", F.struct("*").alias("document")).join(more, "doc_id", "left").select("document", F.explode(times)).select("document.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
