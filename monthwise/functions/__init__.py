@@ -9,6 +9,7 @@ from monthwise.functions.rates import (
     compound_factor,
     compounded_rate,
     exact_mean,
+    mean_of_units,
     month_start,
     percent_change,
     percent_change_double,
@@ -16,6 +17,7 @@ from monthwise.functions.rates import (
     round_double,
     small_dimension,
     to_double,
+    value_units,
 )
 
 __all__ = [
@@ -23,6 +25,7 @@ __all__ = [
     "compound_factor",
     "compounded_rate",
     "exact_mean",
+    "mean_of_units",
     "month_start",
     "percent_change",
     "percent_change_double",
@@ -30,4 +33,5 @@ __all__ = [
     "round_double",
     "small_dimension",
     "to_double",
+    "value_units",
 ]

@@ -54,8 +54,18 @@ def exact_mean(c, scale: int = 4) -> Column:
     Only the final quotient is computed in DECIMAL.  NULLs are skipped; an
     all-NULL group gives NULL.
     """
-    units = (_col(c) * F.lit(10 ** scale)).cast("long")
-    quotient = F.try_divide(F.sum(units).cast("decimal(22,0)"), F.count(units).cast("decimal(10,0)"))
+    units = value_units(c, scale)
+    return mean_of_units(F.sum(units), F.count(units), scale)
+
+
+def value_units(c, scale: int = 4) -> Column:
+    """A DECIMAL value as a whole number of units of its last place."""
+    return (_col(c) * F.lit(10 ** scale)).cast("long")
+
+
+def mean_of_units(total: Column, count: Column, scale: int = 4) -> Column:
+    """The mean of values whose units add up to ``total``; NULL for no values."""
+    quotient = F.try_divide(total.cast("decimal(22,0)"), count.cast("decimal(10,0)"))
     return (quotient * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(20,{scale + 8})")
 
 

@@ -80,7 +80,12 @@ def aligned_monthly(staged: DataFrame, keys: list[str], as_of: str,
     Indicator columns stay DECIMAL; the compounded and annualised columns are
     DOUBLE rounded to 2 places.
     """
-    wide = pivot_monthly(staged, keys)
+    return align(pivot_monthly(staged, keys), keys, as_of, business_days, retention_months)
+
+
+def align(wide: DataFrame, keys: list[str], as_of: str, business_days: int = settings.BUSINESS_DAYS_PER_YEAR,
+          retention_months: int = settings.RETENTION_MONTHS) -> DataFrame:
+    """Derive the columns of ``aligned_monthly`` from a wide monthly table and cut it to the retained months."""
     wide = trailing_compounded(wide, keys, "ipca", "ipca_12m")
     wide = forward_compounded(wide, keys, "ipca", "ipca_12m_fwd")
     wide = wide.withColumn("selic_annualized", annualize_daily_rate(F.col("selic_diaria"), business_days))

@@ -160,7 +160,7 @@ class LoadedLanding:
     report: DataFrame
 
 
-def _landing_name(landed: DataFrame, key: str) -> str:
+def landing_name(landed: DataFrame, key: str) -> str:
     """A name that the same payloads always get, however often each has landed."""
     count, total = landed.select(key).distinct().agg(F.count("*"), F.sum(F.xxhash64(key).cast("decimal(38,0)"))).first()
     return f"{count}-{int(total or 0) % (1 << 64):x}"
@@ -176,7 +176,7 @@ def load_landing(spark: SparkSession, base_dir: str, table: str, landed: DataFra
     """
     ensure_checkpoint_dir(spark)
     tables = CommittedTables(spark, work_dir)
-    step = f"{table}-{_landing_name(landed, landed.columns[0])}"
+    step = f"{table}-{landing_name(landed, landed.columns[0])}"
     before = read_table(spark, base_dir, table, *tables.folders(table, before=step))
     if step not in tables.steps():
         load = loading.load_series if table == "observations" else loading.load_surveys
