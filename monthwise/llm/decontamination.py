@@ -21,6 +21,9 @@ SIMILARITY = 0.8
 FILTER_BITS = 1 << 24
 BITMAP_BITS = 32768
 
+# Texts are searched in parts of about this many bytes; each byte takes some fifty more while its part is searched.
+TEXT_BYTES = 2 << 20
+
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), signed(values))
@@ -30,7 +33,7 @@ def hashed_items(benchmark: DataFrame, key: str, text: str) -> DataFrame:
     """Per item its id, its words and its runs of words, as hashes."""
 
     def read(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             words, starts = word_hashes(batch.column(1))
             seeds, seed_starts = shingle_hashes(words, starts, SEED_WORDS)
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(words, starts), _lists(seeds, seed_starts)],
@@ -60,7 +63,7 @@ def passages(documents: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
     """
 
     def find(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             words, starts = word_hashes(batch.column(1))
             seeds, seed_starts = shingle_hashes(words, starts, SEED_WORDS)
             bit = seeds & np.uint64(FILTER_BITS - 1)
