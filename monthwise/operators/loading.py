@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from monthwise import schemas, settings
 from monthwise.sources import payloads
@@ -111,6 +111,30 @@ def run_load_times(counted: DataFrame, stamp: str) -> DataFrame:
     return counted.groupBy("run_date").agg(F.max(stamp).alias("load_time"))
 
 
+def near_candidates(candidates: DataFrame, key: list[str], date: str) -> Column:
+    """A filter on stored keys that holds for every candidate's key and skips most of the history.
+
+    Entities (the key without ``date``) are put together by how far back their
+    candidates reach, in powers of two of days.  Each of these bands (22 at most)
+    gives one range of entities and dates, so the backfill of one entity does not
+    widen the dates read for those that are up to date.  The ranges are plain
+    comparisons, which Parquet statistics can use.
+    """
+    entity = [c for c in key if c != date]
+    newest = candidates.agg(F.max(date)).first()[0]
+    reach = candidates.groupBy(*entity).agg(F.min(date).alias("first"), F.max(date).alias("last")).where("first is not null")
+    bands = reach.groupBy(F.floor(F.log2(F.datediff(F.lit(newest), "first") + F.lit(1)))).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        *[F.min(c).alias(f"least_{c}") for c in entity], *[F.max(c).alias(f"most_{c}") for c in entity])
+    near = F.lit(False)
+    for row in bands.collect():
+        within = F.col(date).between(F.lit(row["first"]), F.lit(row["last"]))
+        for c in entity:
+            within = within & F.col(c).between(F.lit(row[f"least_{c}"]), F.lit(row[f"most_{c}"]))
+        near = near | within
+    return near
+
+
 def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str], date: str | None = None) -> DataFrame:
     """Candidate rows whose key is not stored yet.
 
@@ -120,16 +144,11 @@ def absent_keys(candidates: DataFrame, stored: DataFrame, key: list[str], date:
     larger landing falls back to a shuffle join), and only that cut is
     anti-joined.  The stored table is scanned for its key columns only and is
     not shuffled whole while the landing stays small.  With ``date`` (a key
-    column), the scan is first bounded by the candidates' date range, read as
-    one summary row, so Parquet statistics or date partitions skip history that
-    cannot match.
+    column), the scan is first bounded by ``near_candidates``.
     """
     keys = stored.select(*key)
     if date is not None:
-        lo, hi = candidates.agg(F.min(date), F.max(date)).first()
-        if lo is None:
-            return candidates
-        keys = keys.where(F.col(date).between(F.lit(lo), F.lit(hi)))
+        keys = keys.where(near_candidates(candidates, key, date))
     wanted = candidates.select(*key).distinct()
     present = keys.join(wanted, key, "left_semi")
     return candidates.join(present, key, "left_anti")

@@ -156,3 +156,15 @@ def test_refresh_signals_are_emitted_once(spark, scratch):
     ingestion.emit_signals(spark, signals, f"{scratch}/signals")
     ingestion.emit_signals(spark, signals, f"{scratch}/signals")
     assert spark.read.parquet(f"{scratch}/signals").count() == 2
+
+
+def test_a_backfill_does_not_widen_the_keys_read_for_others(spark):
+    day = dt.date
+    new = [(1, day(2026, 3, 2)), (2, day(2026, 3, 1)), (3, day(2026, 3, 2)), (9, day(1999, 1, 4)), (9, day(2026, 3, 2)), (None, day(2026, 3, 2)), (4, None)]
+    old = [(1, day(2026, 3, 2)), (2, day(2010, 5, 5)), (9, day(2010, 5, 5)), (9, day(1999, 1, 4)), (3, day(2026, 2, 1)), (8, day(2026, 3, 2))]
+    candidates, stored = (spark.createDataFrame(rows, "series_id long, obs_date date") for rows in (new, old))
+    read = stored.where(loading.near_candidates(candidates, KEY, "obs_date")).collect()
+    assert sorted(map(tuple, read)) == [(1, day(2026, 3, 2)), (9, day(1999, 1, 4)), (9, day(2010, 5, 5))]
+    absent = loading.absent_keys(candidates, stored, KEY, "obs_date").collect()
+    assert {tuple(row) for row in absent} == set(new) - set(old)
+    assert loading.absent_keys(candidates.limit(0), stored, KEY, "obs_date").count() == 0
