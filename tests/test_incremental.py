@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from monthwise.plans import ingestion, marts
+from monthwise.plans import ingestion, marts, publication
 from monthwise.sources.tables import read_table
 from monthwise.streaming import refresh
 
@@ -57,3 +57,23 @@ def test_refresh_on_arrival_ends_with_the_fully_loaded_panel(spark, small_dir, s
                                                marts.ECONOMY), marts.ECONOMY + ["month"], marts.PANEL_COLUMNS)
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_refresh_builds_changed_economies_once_and_equals_a_rebuild(spark, small_dir, scratch, monkeypatch):
+    batches, build, built = read_table(spark, small_dir, "series_batches"), publication.build_models, []
+
+    def recorded(observations, *others):
+        built.append({row["economy_id"] for row in observations.select("economy_id").distinct().collect()})
+        return build(observations, *others)
+
+    monkeypatch.setattr(publication, "build_models", recorded)
+    late = F.col("economy_id") % 3 == 0
+    for name, part in (("first", batches.where(~late)), ("late", batches.where(late)), ("again", batches.where(late))):
+        part.repartition(2).write.parquet(f"{scratch}/source/{name}")
+        panel = refresh.refresh_on_arrival(spark, small_dir, f"{scratch}/r", f"{scratch}/source/*", max_files_per_trigger=1)
+    assert len(built) == 2 and built[1] and all(economy % 3 == 0 for economy in built[1])
+
+    loaded = ingestion.series_incremental_load(spark, small_dir, f"{scratch}/whole")
+    rebuilt = marts.build_panel(marts.build_aligned(loaded, marts.ECONOMY, "2026-12-15"), marts.ECONOMY)
+    expected = marts.present(rebuilt, marts.ECONOMY + ["month"], marts.PANEL_COLUMNS)
+    assert panel.exceptAll(expected).count() == 0 == expected.exceptAll(panel).count()
