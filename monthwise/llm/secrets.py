@@ -17,7 +17,9 @@ KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
-    ("owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
+    # Upper and lower case, and three changes between letters and digits: names of files, slugs and UUIDs have fewer.
+    ("owned", r"(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])"
+              r"(?=(?:[A-Za-z0-9_-]*?(?:[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z]))){3})[A-Za-z0-9_-]{20,}", 0, 20),
 )
 KNOWN = len(KINDS) - 1
 # A token that more owners have, in different texts, is taken for a widely copied example.
@@ -35,14 +37,14 @@ def _matches(text, pattern: str, group: int):
 
 
 def secret_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
-    """One row per document: ``key``, and its spans in order, in ``found`` and ``shared``.
+    """One row per document: ``key``, and its spans in order, in ``found`` and ``examples``.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` (its
     place in ``KINDS``), and in how many documents (``copies``) and with how many
     ``owners`` its secret occurs.  Spans of the kind ``owned`` overlap no other
-    kind.  Those with one owner are in ``found``, those with more in ``shared``,
-    and widely copied ones in neither.  Null and empty texts have no spans; unknown
-    owners count as one together.  Repeated rows are reported each on its own.
+    kind.  Those that are widely copied are in ``examples``, all other spans in
+    ``found``.  Null and empty texts have no spans; unknown owners count as one
+    together.  Repeated rows are reported each on its own.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -70,13 +72,12 @@ def secret_spans(documents: DataFrame, key: str = "doc_id", text: str = "text",
     by_text = spans.where(F.col("kind") == KNOWN).groupBy("secret", "content").agg(F.min("owner").alias("owner"))
     common = by_text.groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("*").alias("n")).where(F.col("n") > FEW_OWNERS)
     told = spans.join(shared, "secret").join(common.select("secret", F.lit(True).alias("common")), "secret", "left")
-    told = told.where((F.col("kind") < KNOWN) | F.col("common").isNull())
-    span, alone = F.struct("start", "kind", "end", "copies", "owners"), (F.col("kind") < KNOWN) | (F.col("owners") == 1)
-    found = told.groupBy("row").agg(F.sort_array(F.collect_list(F.when(alone, span))).alias("found"),
-                                    F.sort_array(F.collect_list(F.when(~alone, span))).alias("shared"))
+    span, copied = F.struct("start", "kind", "end", "copies", "owners"), (F.col("kind") == KNOWN) & F.col("common").isNotNull()
+    found = told.groupBy("row").agg(F.sort_array(F.collect_list(F.when(~copied, span))).alias("found"),
+                                    F.sort_array(F.collect_list(F.when(copied, span))).alias("examples"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,copies:bigint,owners:bigint>>")
     return rows.select("key", "row").join(found, "row", "left").select(
-        F.col("key").alias(key), F.coalesce("found", none).alias("found"), F.coalesce("shared", none).alias("shared"))
+        F.col("key").alias(key), F.coalesce("found", none).alias("found"), F.coalesce("examples", none).alias("examples"))
 
 
 def _count(kind: int):
@@ -89,14 +90,16 @@ def _listed(spans):
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans, how many belong to a single owner, and tokens of few owners.
+    """Credentials in every document: counts by kind, all spans, how many belong to a single owner, and widely copied examples.
 
-    ``shared_spans`` lists the latter as start, end, documents and owners that have the token.
+    ``frequencies`` lists every token that no known pattern explains, examples
+    too, as start, end, and the documents and owners that have it.
     """
     found = secret_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     counts = [_count(kind) for kind in range(len(KINDS))]
     single = F.size(F.filter("found", lambda x: x.owners == 1)).cast("long").alias("n_single_owner")
     base = F.filter("found", lambda x: x.kind < KNOWN)
-    shared = F.array_join(F.transform("shared", lambda x: F.concat_ws(":", x.start, x.end, x.copies, x.owners)), ",")
+    tokens = F.array_sort(F.concat(F.filter("found", lambda x: x.kind == KNOWN), F.col("examples")))
+    frequencies = F.array_join(F.transform(tokens, lambda x: F.concat_ws(":", x.start, x.end, x.copies, x.owners)), ",")
     return found.select("doc_id", *counts[:KNOWN], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
-                        counts[KNOWN], single, F.size("shared").cast("long").alias("n_shared"), shared.alias("shared_spans"))
+                        counts[KNOWN], single, F.size("examples").cast("long").alias("n_examples"), frequencies.alias("frequencies"))

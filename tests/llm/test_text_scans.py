@@ -35,21 +35,29 @@ def test_known_credentials_equal_plain_patterns(spark):
     assert secrets.secret_spans(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_only_single_owners_reveal_unknown_tokens(spark):
-    own, shared = "Zk3-" * 6 + "q9", "Example_Token_000000001"
+def test_tokens_of_few_owners_are_found_with_their_frequency(spark):
+    # Made up for the test; none of these opens anything.
+    own, shared = "Zk3-" * 6 + "q9", "Ex4mple_T0ken_000000001"
     rows = [(1, f"use {own} here", "a"), (2, f"again {own}", "a"), (3, f"docs: {shared}", "a"), (4, f"docs: {shared}", "b")]
     found = {r["doc_id"]: [(x.start, x.copies, x.owners) for x in r["found"]] for r in secrets.secret_spans(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {1: [(4, 2, 1)], 2: [(6, 2, 1)], 3: [], 4: []}
+    assert found == {1: [(4, 2, 1)], 2: [(6, 2, 1)], 3: [(6, 2, 2)], 4: [(6, 2, 2)]}
 
 
-def test_tokens_in_mirrored_texts_are_reported_and_examples_are_not(spark):
+def test_tokens_in_mirrored_texts_are_found_and_examples_stand_apart(spark):
     # Made up for the test; none of these opens anything.
-    own, example = "Zk3-" * 6 + "q9", "Example_Token_000000001"
+    own, example = "Zk3-" * 6 + "q9", "Ex4mple_T0ken_000000001"
     rows = [(k, f"use {own} here", f"mirror{k}") for k in range(8)] + [(8, f"again {own}", "other")]
     rows += [(10 + k, f"page {k}: {example}", f"site{k}") for k in range(8)]
-    found = {r["doc_id"]: (r["found"], [(x.start, x.copies, x.owners) for x in r["shared"]])
+    found = {r["doc_id"]: tuple([(x.start, x.copies, x.owners) for x in r[part]] for part in ("found", "examples"))
              for r in secrets.secret_spans(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {**{k: ([], [(4, 9, 9)]) for k in range(8)}, 8: ([], [(6, 9, 9)]), **{10 + k: ([], []) for k in range(8)}}
+    assert found == {**{k: ([(4, 9, 9)], []) for k in range(8)}, 8: ([(6, 9, 9)], []), **{10 + k: ([], [(8, 8, 8)]) for k in range(8)}}
+
+
+def test_names_and_identifiers_are_no_credentials(spark):
+    texts = ["covid-19-vaccine-update-today", "IMG_20210304_summer_holiday", "ReleaseNotes_v2_Final_Draft",
+             "3f2b8c1d-9a4e-4d27-8b6f-5c1e7a9d0b3f", "3F2B8C1D-9A4E-4D27-8B6F-5C1E7A9D0B3F", "x" * 200_000, "g1" * 100_000 + "\n" + "A-" * 100_000]
+    found = secrets.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s")))
+    assert found.where("size(found) + size(examples) > 0").count() == 0
 
 
 def test_benchmark_items_are_found_in_copied_and_edited_form(spark):
