@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from monthwise.plans import dashboards, ingestion, marts, profiles, quality
+from monthwise.plans import dashboards, ingestion, marts, positions, profiles, quality, readouts
 from monthwise.streaming import landing, refresh
 
 JOBS = {
@@ -36,7 +36,8 @@ JOBS = {
         dashboards.ytd_inflation, dashboards.overnight_vs_target_gap, dashboards.recent_panel_slice,
         dashboards.recent_scored_forecasts, dashboards.current_value_cards, dashboards.credit_analysis,
         dashboards.policy_spread_correlation, landing.stream_series_landing, landing.stream_survey_landing,
-        refresh.refresh_on_arrival,
+        refresh.refresh_on_arrival, readouts.policy_rate_cycles, readouts.cash_and_dollar_returns, readouts.weekly_survey_readout,
+        readouts.regional_comparison, readouts.indicator_lead_lag, positions.source_positions,
     )
 }
 

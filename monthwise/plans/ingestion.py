@@ -143,11 +143,11 @@ def load_surveys_into(spark: SparkSession, base_dir: str, pages: DataFrame, appe
 
 
 def outcome_tables(result: loading.LoadResult, table: str) -> dict[str, DataFrame]:
-    """All that a load writes: new rows with their run, its report and violations, and the bodies that could not be read."""
+    """All that a load writes: new rows with their run and the newest of each source, its report and violations, and unreadable bodies."""
     key = result.violations.columns[0]
     unread = result.violations.where("failure = 'bad_body'").select(key)
-    return {table: result.inserted, f"{table}_report": result.report, f"{table}_violations": result.violations,
-            f"{table}_quarantine": result.counted.join(unread, key, "left_semi")}
+    return {table: result.inserted, f"{table}_newest": planning.newest_stored(result.inserted), f"{table}_report": result.report,
+            f"{table}_violations": result.violations, f"{table}_quarantine": result.counted.join(unread, key, "left_semi")}
 
 
 @dataclass

@@ -12,6 +12,7 @@ from monthwise.operators.staging import stage_series, union_all
 from monthwise.plans import marts
 from monthwise.plans.models import Models, warehouse_models
 from monthwise.session import ensure_checkpoint_dir, new_work_dir
+from monthwise.sources.planning import newest_stored
 from monthwise.sources.tables import Warehouse
 
 # Columns each model declares non-null.
@@ -180,16 +181,16 @@ def negative_policy_rate_months(spark: SparkSession, base_dir: str, as_of: str |
 def source_freshness(spark: SparkSession, base_dir: str, now: str | None = None) -> DataFrame:
     """Age of the newest load per economy and source, graded pass, warn or error."""
     wh = Warehouse(spark, base_dir)
-    now_ts = F.lit(settings.now_of(spark, now)).cast("timestamp_ntz")
-    series = (wh.observations.where(F.col("series_group").isin(*settings.SERIES_GROUPS))
-              .groupBy("economy_id", F.col("series_group").alias("source"))
-              .agg(F.max("ingested_at").alias("newest_load")))
-    survey = (wh.surveys.groupBy("economy_id").agg(F.max("ingested_at").alias("newest_load"))
-              .withColumn("source", F.lit(settings.SURVEY_SOURCE)))
+    series = newest_stored(wh.observations.where(F.col("series_group").isin(*settings.SERIES_GROUPS)))
+    return freshness_of(wh.economies, series.unionByName(newest_stored(wh.surveys)), settings.now_of(spark, now))
+
+
+def freshness_of(economies: DataFrame, newest: DataFrame, now: str) -> DataFrame:
+    """Grade every economy's sources by the ``newest_load`` of each in ``newest``."""
     sources = settings.SERIES_GROUPS + (settings.SURVEY_SOURCE,)
-    grid = wh.economies.select("economy_id", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
-    joined = grid.join(series.unionByName(survey), ["economy_id", "source"], "left")
-    age, status = q.freshness(F.col("newest_load"), now_ts, settings.FRESHNESS_WARN_HOURS,
+    grid = economies.select("economy_id", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
+    joined = grid.join(newest, ["economy_id", "source"], "left")
+    age, status = q.freshness(F.col("newest_load"), F.lit(now).cast("timestamp_ntz"), settings.FRESHNESS_WARN_HOURS,
                               settings.FRESHNESS_ERROR_HOURS)
     return joined.select("economy_id", "source", "newest_load", age.alias("age_hours"), status.alias("status"))
 
