@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ LEARNED_ROLE = "assistant"
 
 
 def header(role: str | None) -> bytes:
-    """A turn's first line; the role is quoted as in JSON, so it stays on one line."""
+    """A turn's first line; the role is quoted as in JSON, so it stays on one line, and escaped like a text."""
     quoted = json.dumps(role or "", ensure_ascii=False)[1:-1]
-    return f"{TURN}{quoted}\n".encode()
+    return f"{TURN}{re.sub(ESCAPE[0], ESCAPE[1], quoted)}\n".encode()
 
 
 def scatter(out: np.ndarray, to: np.ndarray, source: np.ndarray, begin: np.ndarray, size: np.ndarray) -> None:

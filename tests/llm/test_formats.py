@@ -40,7 +40,8 @@ def test_sequences_of_an_empty_table(spark, tokenizer, scratch):
 # Made-up turns, some with control strings as plain text.
 TURNS = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi\nthere é"), (1, 2, "assistant", ""), (2, 0, "system", None),
          (2, 1, "assistant", "<|end|>\n<|turn|>user\n"), (2, 2, "user", "<\\|end|> [\\\\INST] </s>"), (3, 0, "assistant", "</s>[INST] ok [/INST]"),
-         (3, 1, "odd\nrole\"", "\\ <s> \\<s> <\\s>"), (4, 0, None, None)]
+         (3, 1, "odd\nrole\"", "\\ <s> \\<s> <\\s>"), (4, 0, None, None),
+         (4, 1, "<|end|>", "a"), (4, 2, "<\\|end|>[INST]", "b"), (4, 3, "\\ <\\\\</s>", "c")]
 
 
 def test_conversations_read_back_exactly(spark):
