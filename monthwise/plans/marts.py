@@ -13,6 +13,7 @@ from monthwise.functions import annualize_daily_rate, exact_mean, month_start
 from monthwise.operators import forecast, monthly, staging, windows
 from monthwise.operators.sinks import refresh_partitioned_table, write_table
 from monthwise.session import new_work_dir
+from monthwise.sources.commits import CommittedTables
 from monthwise.sources.tables import Warehouse
 
 ECONOMY = ["economy_id"]
@@ -43,10 +44,13 @@ def present(df: DataFrame, keys: list[str], columns: list[str], extra_keys: list
 
 
 def publish(mart: DataFrame, name: str, out_dir: str | None, order: list[str]) -> DataFrame:
-    """Write a mart as the table ``<out_dir>/<name>``, replacing it whole, and return the table."""
-    path = f"{out_dir or new_work_dir(mart.sparkSession, 'marts')}/{name}"
-    write_table(mart, path, sort_within=order)
-    return mart.sparkSession.read.parquet(path)
+    """Write a mart as the newest version of table ``name`` below ``out_dir``, and return it.
+
+    Until it is complete, and after a rebuild that failed, readers have the version before:
+    ``CommittedTables(spark, out_dir).newest(name)``.
+    """
+    tables = CommittedTables(mart.sparkSession, out_dir or new_work_dir(mart.sparkSession, "marts"))
+    return tables.replace(**{name: mart.sortWithinPartitions(*order)})[name]
 
 
 # --- operators over frames -------------------------------------------------------------------------------------
@@ -75,16 +79,18 @@ def build_forecast_vs_actual(surveys: DataFrame, aligned: DataFrame, keys: list[
 
 # --- jobs ------------------------------------------------------------------------------------------------------
 
-def aligned_monthly(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+def aligned_monthly(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                    loads_dir: str | None = None) -> DataFrame:
     """Each economy's headline series aligned to one wide row per month."""
-    wh = Warehouse(spark, base_dir)
+    wh = Warehouse(spark, base_dir, loads_dir)
     aligned = build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of))
     return present(aligned, ECONOMY + ["month"], ALIGNED_COLUMNS)
 
 
-def macro_panel(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+def macro_panel(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None,
+                loads_dir: str | None = None) -> DataFrame:
     """Write the monthly macro panel per economy with MoM and YoY percent changes."""
-    wh = Warehouse(spark, base_dir)
+    wh = Warehouse(spark, base_dir, loads_dir)
     panel = build_panel(build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of)), ECONOMY)
     return publish(present(panel, ECONOMY + ["month"], PANEL_COLUMNS), "macro_panel", out_dir, ECONOMY + ["month"])
 
@@ -98,24 +104,27 @@ def single_economy_panel(spark: SparkSession, base_dir: str, economy_id: int = 1
     return present(panel, ["month"], PANEL_COLUMNS)
 
 
-def trend_moving_averages(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+def trend_moving_averages(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None,
+                          loads_dir: str | None = None) -> DataFrame:
     """Write trailing 3-, 6- and 12-month averages of policy rate, inflation and dollar."""
-    wh = Warehouse(spark, base_dir)
+    wh = Warehouse(spark, base_dir, loads_dir)
     trend = build_trend(build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of)), ECONOMY)
     return publish(present(trend, ECONOMY + ["month"], list(TREND_SPEC)), "trend_moving_averages", out_dir, ECONOMY + ["month"])
 
 
-def forecast_vs_actual(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                       loads_dir: str | None = None) -> DataFrame:
     """Month-end 12-month inflation forecast against the realised outcome."""
-    wh = Warehouse(spark, base_dir)
+    wh = Warehouse(spark, base_dir, loads_dir)
     aligned = build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of))
     scored = build_forecast_vs_actual(wh.surveys, aligned, ECONOMY)
     return present(scored, ECONOMY + ["month", "indicator"], ["forecast", "actual", "error", "error_pct"])
 
 
-def forecast_accuracy(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, base_dir: str, as_of: str | None = None, out_dir: str | None = None,
+                      loads_dir: str | None = None) -> DataFrame:
     """Write the yearly forecast accuracy per economy."""
-    wh = Warehouse(spark, base_dir)
+    wh = Warehouse(spark, base_dir, loads_dir)
     aligned = build_aligned(wh.observations, ECONOMY, settings.as_of_of(spark, as_of))
     acc = forecast.forecast_accuracy(build_forecast_vs_actual(wh.surveys, aligned, ECONOMY), ECONOMY)
     acc = acc.select(*ECONOMY, F.col("year").cast("int"), "indicator", "months_scored",

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from monthwise import settings
 from monthwise.functions import small_dimension
 from monthwise.operators import quality as q
-from monthwise.operators.sinks import write_table
 from monthwise.operators.staging import stage_series, union_all
 from monthwise.plans import marts
 from monthwise.plans.models import Models, warehouse_models
 from monthwise.session import ensure_checkpoint_dir, new_work_dir
+from monthwise.sources.commits import CommittedTables
 from monthwise.sources.planning import newest_stored
 from monthwise.sources.tables import Warehouse
 
@@ -199,13 +199,14 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
                   out_dir: str | None = None, loads_dir: str | None = None) -> DataFrame:
     """Build the views, write the three marts, then run every model's data tests.
 
-    The panel, trend and accuracy marts are replaced whole under ``out_dir``,
-    and so is ``failed_tests``, which names each failing test.  Rows that loads
+    The panel, trend and accuracy marts get new versions below ``out_dir``, all
+    at once, and so does ``failed_tests``, which names each failing test; a run
+    that is stopped leaves the versions before.  Rows that loads
     appended below ``loads_dir`` count as stored.
     Returns one row per model: its row count and the violating rows its checks
     found.  A failing check reports; it never changes a model's rows.
     """
-    out = out_dir or new_work_dir(spark, "marts")
+    versions = CommittedTables(spark, out_dir or new_work_dir(spark, "marts"))
     ensure_checkpoint_dir(spark)
     models = _models(spark, base_dir, as_of, persist=True, loads_dir=loads_dir)
     published = {
@@ -218,12 +219,10 @@ def transform_run(spark: SparkSession, base_dir: str, as_of: str | None = None,
     }
     order = {"macro_panel": ["economy_id", "month"], "trend_moving_averages": ["economy_id", "month"],
              "forecast_accuracy": ["economy_id", "year", "indicator"]}
-    for name, frame in published.items():
-        write_table(frame, f"{out}/{name}", sort_within=order[name])
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in published}
+    written = versions.replace(**{name: frame.sortWithinPartitions(*order[name]) for name, frame in published.items()})
     tested = Models(**{**models.__dict__, **written})
     summary = suite_summary(tested, only=tuple(MODEL_NAMES)).checkpoint(eager=True)
-    write_table(summary.where("failures > 0"), f"{out}/failed_tests")
+    versions.replace(failed_tests=summary.where("failures > 0"))
     failures = summary.groupBy(F.col("table_name").alias("model")).agg(F.sum("failures").alias("failures"))
     counts = union_all([
         (written[name] if name in written else getattr(models, name))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from monthwise import schemas
-from monthwise.functions import small_dimension
 from monthwise.sources.tables import table_path
 
 
@@ -76,7 +75,3 @@ def series_of_group(observations: DataFrame, registry: DataFrame, catalog: DataF
     members = registry.where(F.col("series_group") == group).select("series_id", "frequency", "active")
     return observations.join(members, "series_id", "inner").select(
         "series_id", "obs_date", "economy_id", "indicator", "value", "frequency", "active")
-
-
-def lookup_dimension(catalog: DataFrame) -> DataFrame:
-    return small_dimension(catalog)

@@ -52,6 +52,14 @@ class CommittedTables:
         if not files.createNewFile(path):
             raise FileExistsError(str(path))
 
+    def replace(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write new versions of tables that are replaced whole, all as one step, and return the versions that now count.
+
+        Older versions stay, so that queries that still read them end well.
+        """
+        self.commit(f"version-{len(self.parts())}", **tables)
+        return {name: self.newest(name) for name in tables}
+
     def folders(self, table: str, before: str | None = None) -> list[str]:
         """Folders of a table's complete parts in order; with ``before``, only those of steps before that one."""
         held, steps = [], self.steps()
