@@ -71,6 +71,33 @@ def test_rates_reach_the_targets(spark, texts):
     assert rated.count() == 400 and rated.where("copies < 1 or rate < 1").count() == 0
 
 
+def test_rates_tell_how_far_targets_are_missed(spark, texts):
+    reached = mixing.mixing_rates(texts, texts, {"en": 0.4, "de": 0.35, "fr": 0.25}).select("off_target").distinct().collect()
+    assert len(reached) == 1 and reached[0][0] < 0.02
+    shares = spark.createDataFrame([(1, 10, [0.5, 0.5]), (2, 30, [0.5, 0.5])], "doc_id long, tokens long, shares array<double>")
+    missed = mixing.fit_rates(shares, ["a", "b"], {"a": 0.9, "b": 0.1}).first()["off_target"]
+    assert missed == pytest.approx(0.4, abs=0.05)
+
+
+def test_small_domains_have_words_of_their_own(spark):
+    rows = [(f"big{k % 40} big{k % 7}", "large") for k in range(400)] + [("tiny small", "little"), ("小さい", "japanese")]
+    counted = spark.createDataFrame(rows, "text string, lang string")
+    names, words = mixing.learn_words(counted, vocabulary=5, domain_vocabulary=2)
+    found = {r["word"] for r in words.collect()}
+    assert names == ["japanese", "large", "little"] and {"tiny", "small"} <= found and len(found & {f"big{k}" for k in range(40)}) == 5
+    shares = {r["doc_id"]: r["shares"] for r in mixing.domain_shares(
+        spark.createDataFrame([(1, "さい"), (2, "tiny")], "doc_id long, text string"), names, words).collect()}
+    assert shares[1][0] > 0.5 and shares[2][2] > 0.5
+
+
+def test_most_frequent_words_equal_a_full_sort(spark):
+    draw = random.Random(4)
+    rows = [(f"w{k}", draw.choice("ab"), int(2 ** draw.uniform(0, 12))) for k in range(900)]
+    found = mixing.most_frequent(spark.createDataFrame(rows, "word string, domain string, n long"), 50, "domain")
+    expected = {w for d in "ab" for _, w in sorted((-n, w) for w, own, n in rows if own == d)[:50]}
+    assert {r["word"] for r in found.collect()} == expected
+
+
 def test_rates_of_odd_texts(spark, texts):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "zzz"), (4, "the house")], "doc_id long, text string").withColumn("word", F.lit("clash"))
     rated = {r["doc_id"]: r["tokens"] for r in mixing.mixing_rates(odd, texts).collect()}
