@@ -1,6 +1,6 @@
 """Benchmark passages inside training documents, copied or slightly edited.
 
-Runs of five words that a document shares with a benchmark item are seeds.  Each
+Runs of four words that a document shares with a benchmark item are seeds.  Each
 document passage and item are laid over each other at every offset that common
 seeds point to, and a Smith-Waterman alignment says how much of the item the
 passage holds there.
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from monthwise.llm.text import shingle_hashes, signed, slices, word_hashes
 from monthwise.session import ensure_checkpoint_dir
 
-SEED_WORDS = 5
+# With one word in five changed, runs of four are what is left of an item.
+SEED_WORDS = 4
 SIMILARITY = 0.8
 # Bits of the filter that passes seeds; 2 MB whatever the size of the benchmark.
 FILTER_BITS = 1 << 24
@@ -112,9 +113,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     Columns: ``doc_id``, ``item_id``, ``similarity``, and ``first_word`` and
     ``end_word`` of the best copy.  The similarity is the share of the item's
     words that agree when the copy has changed words only; missing and added
-    words lower it alike.  Items of fewer than five words are found only in
-    texts that consist of them.  Null and empty texts hold and match nothing,
-    and an empty benchmark gives no rows.
+    words lower it alike.  A copy with changed words is always found if the item
+    has over 15 words; of a shorter one, four words in a row must be unchanged.
+    Items of fewer than four words are found only in texts that consist of them.
+    Null and empty texts hold and match nothing, and an empty benchmark gives no
+    rows.  Rows with equal ids count as parts of one document; long texts are
+    searched whole.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     # Added and missing words shift the rest of a copy, by no more than this if it is to be similar enough.

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from monthwise.llm import decontamination, secrets
@@ -87,6 +88,37 @@ def test_benchmark_items_are_found_in_copied_and_edited_form(spark):
     assert decontamination.leaked_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_a_copy_with_every_fifth_word_changed_is_found(spark):
+    items = {size: [f"item{size}x{k}" for k in range(size)] for size in (16, 20, 33, 50)}
+    rows = []
+    for size, item in items.items():
+        for shift in range(5):
+            copy = [f"new{k}" if k % 5 == shift and sum(j % 5 == shift for j in range(k)) < size // 5 else word for k, word in enumerate(item)]
+            rows += 2 * [(10 * size + shift, " ".join(["before"] * 9 + copy + ["after"] * 9), "s")]
+    benchmark = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted({(doc_id, doc_id // 10) for doc_id, *_ in rows})
+
+
+def plain_alignment(item, passage):
+    """The best Smith-Waterman score, cell by cell."""
+    above, best = [0] * (len(passage) + 1), 0
+    for word in item:
+        here = [0]
+        for k, other in enumerate(passage):
+            here.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, here[k] - 1))
+        above, best = here, max(best, *here)
+    return best
+
+
+def test_alignment_equals_a_plain_one():
+    draw = random.Random(9)
+    for _ in range(400):
+        item, passage = ([draw.randrange(5) for _ in range(draw.randrange(1, 15))] for _ in range(2))
+        score, begin, end = decontamination.align(np.array(item, np.uint64), np.array(passage, np.uint64))
+        assert score == plain_alignment(item, passage) == plain_alignment(item, passage[begin:end] or [-1])
+
+
 def test_an_edited_copy_is_found_behind_a_short_quote(spark):
     item = [f"item{k}" for k in range(50)]
     copy = [*item[:22], "changed", *item[23:]]
