@@ -16,7 +16,7 @@ from monthwise.session import new_work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of sufficient quality; the score is learned from the marked ones among them."""
-    ranking = quality.learn_ranking(quality.labelled_documents(spark, docs, sf_dir))
+    ranking = quality.fit_ranking(quality.labelled_documents(spark, docs, sf_dir))
     scored = quality.score(docs.select(F.struct("*").alias("document"), "text"), ranking)
     return scored.where(F.col("quality_score") >= quality.ACCEPTED_SCORE).select("document.*")
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,23 @@ def test_held_out_quality_is_ranked(spark):
     assert right >= 295
 
 
+def test_ranking_is_learned_from_all_pairs(spark):
+    draw = random.Random(4)
+    rows = []
+    for k in range(300):
+        noise = 0.1 if k % 3 else 0.2
+        text = "".join(draw.choice("#$X7") if draw.random() < noise * draw.random() else c for c in invented(draw, "en", draw.randrange(5, 50)))
+        rows.append((text, int(k % 3 > 0)))
+    ranking = quality.learn_ranking(spark.createDataFrame(rows, "text string, quality int").repartition(3))
+    features, good = np.array([quality.shape(text) for text, _ in rows]), np.array([mark == 1 for _, mark in rows])
+    assert ranking.centre == pytest.approx(features.mean(axis=0)) and ranking.spread == pytest.approx(features.std(axis=0), abs=1e-8)
+    standard = np.clip((features - ranking.centre) / ranking.spread, -8, 8)
+    apart = (standard[good][:, None] - standard[~good]).reshape(-1, standard.shape[1])
+    slope = apart.T @ (1 / (1 + np.exp(apart @ ranking.weights))) / len(apart) - 1e-3 * ranking.weights
+    assert np.abs(slope).max() < 1e-4
+    assert ranking.cut == pytest.approx(np.quantile(standard @ ranking.weights, 1 - good.mean()))
+
+
 def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "some words", None)], "doc_id long, text string, quality int")
     ranking = quality.learn_ranking(docs)
