@@ -31,8 +31,9 @@ SEGMENTS_PER_TASK = 20_000
 SEGMENTS_PER_ANCHOR = 1000
 # Segments that are cut into single strings at once, which bounds the memory for it.
 SEGMENTS_AT_ONCE = 2000
-# Bytes of text handled at once; about ten numbers are held for each.
+# Bytes of text handled at once, and starts of strings among them whose anchors are found at once.
 SLICE_BYTES = 4 << 20
+STARTS_AT_ONCE = 1 << 18
 LOW_BITS = np.uint64((1 << 32) - 1)
 
 
@@ -52,6 +53,18 @@ def range_hashes(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((total[end] - total[begin]) * powers(size + 1)[size - begin] * back)
 
 
+def anchors(total: np.ndarray) -> np.ndarray:
+    """For each start of a 100-byte string, the place of the least hash of 16 bytes inside it; found part by part to bound memory."""
+    count, window = len(total) - LENGTH, LENGTH - ANCHOR + 1
+    found = np.empty(count, np.int32)
+    for low in range(0, count, STARTS_AT_ONCE):
+        high = min(low + STARTS_AT_ONCE, count)
+        place = np.arange(low, high + window - 1)
+        hashes = range_hashes(total, place, place + ANCHOR)
+        found[low:high] = least_ahead(hashes & ~LOW_BITS | place.astype(np.uint64), window) & LOW_BITS
+    return found
+
+
 def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """All bytes of a batch, where texts start, and its segments.
 
@@ -66,17 +79,23 @@ def segments(texts: pa.Array) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if len(raw) < LENGTH:
         return raw, ends, none, none, none, none.view(np.uint64), none.view(np.uint64), none.view(np.uint64)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_HASH[raw] * powers(len(raw)))])
-    place = np.arange(len(raw) - ANCHOR + 1)
-    hashes = range_hashes(total, place, place + ANCHOR)
-    anchor = (least_ahead(hashes & ~LOW_BITS | place.astype(np.uint64), LENGTH - ANCHOR + 1) & LOW_BITS).astype(np.int64)
-    inside = np.repeat(ends[1:] - LENGTH, np.diff(ends))[:len(anchor)] >= place[:len(anchor)]
-    start = np.flatnonzero(inside)
-    text = np.searchsorted(ends, start, "right") - 1
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor[start]) != 0) | (np.diff(text) != 0)])) if len(start) else none
-    count = np.diff(np.append(new, len(start)))
-    first = start[new]
-    return raw, ends, text[new], first, count, hashes[anchor[first]], range_hashes(total, first, first + count + LENGTH - 1), total
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.take(BYTE_HASH, raw, out=total[1:], mode="clip")
+    total[1:] *= powers(len(raw) + 1)[:-1]
+    np.cumsum(total, out=total)
+    anchor = anchors(total)
+    inside = np.zeros(len(anchor) + 1, bool)
+    for begin, end in zip(ends[:-1], ends[1:] - LENGTH + 1):
+        inside[begin:max(begin, end)] = True
+    # Between two texts lie starts whose strings would reach beyond the first, so no run of starts crosses them.
+    new = inside[:-1].copy()
+    new[1:] &= ~inside[:-2] | (anchor[1:] != anchor[:-1])
+    last = inside[:-1] & np.append(new[1:] | ~inside[1:-1], True)
+    first = np.flatnonzero(new)
+    count = np.flatnonzero(last) + 1 - first
+    at = anchor[first].astype(np.int64)
+    text = np.searchsorted(ends, first, "right") - 1
+    return raw, ends, text, first, count, range_hashes(total, at, at + ANCHOR), range_hashes(total, first, first + count + LENGTH - 1), total
 
 
 def repeated_anchors(documents: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:

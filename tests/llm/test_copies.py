@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,16 @@ def test_a_passage_of_many_documents_makes_no_large_group(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in result.collect()} == brute_removal(rows)
 
 
+def test_cutting_texts_takes_little_memory():
+    texts = pa.array(["".join(random.Random(k).choices("abcdefgh ", k=2000)) for k in range(1000)])
+    repeats.segments(texts)
+    tracemalloc.start()
+    repeats.segments(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * 2_000_000
+
+
 def test_removed_strings_of_an_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], TEXTS)).count() == 0
 
