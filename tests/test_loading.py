@@ -168,3 +168,11 @@ def test_a_backfill_does_not_widen_the_keys_read_for_others(spark):
     absent = loading.absent_keys(candidates, stored, KEY, "obs_date").collect()
     assert {tuple(row) for row in absent} == set(new) - set(old)
     assert loading.absent_keys(candidates.limit(0), stored, KEY, "obs_date").count() == 0
+
+
+def test_a_whole_history_inserts_only_absent_points(spark):
+    stored = _stored(spark, [(7, dt.date(2020, 2, 1), None), (7, dt.date(2020, 3, 1), "2"), (8, dt.date(2020, 4, 1), "3")])
+    body = '[{"data":"01/02/2020","valor":"1"},{"data":"01/03/2020","valor":"1"},{"data":"1/4/2020","valor":"1"},{"data":"1/4/2020","valor":"5"}]'
+    result = loading.load_series(stored, _batch(spark, [(1, 7, RUN, 1, body, RUN)]), whole_history=True)
+    assert [(r.series_id, r.obs_date, r.value) for r in result.inserted.collect()] == [(7, dt.date(2020, 4, 1), Decimal("1.0000"))]
+    assert [(r.rows_sent, r.rows_inserted) for r in result.report.collect()] == [(4, 1)]
