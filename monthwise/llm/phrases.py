@@ -3,9 +3,10 @@
 Each slice of the corpus gets an index over its word numbers: all places in the
 order of the words that follow them.  Extending every interval of equal phrases
 by the word before it lists all phrases one word longer with their counts.
-Counts are then summed over the slices.  A phrase can only be frequent if its
-parts are, so longer ones are counted where all their word pairs are frequent,
-and pairs are first counted by key alone.
+Counts are then summed over the slices.  Nearly all phrases are rare, so they are
+first counted by key alone, many keys packed into one row: pairs of frequent
+words, then longer phrases whose word pairs are all frequent.  Only phrases with
+a frequent key are spelled out and counted exactly.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 27
 # Keys keep the upper 40 bits of a hash: enough to tell a trillion pairs apart, and they take less room.
 KEY_SHIFT = np.uint64(24)
+# Packed keys carry their count in this many bits.
+COUNT_BITS = 24
+# Words of the corpus for each range of keys that is counted in one group.
+WORDS_PER_RANGE = 4_000_000
 
 # Letters in lower case; marks that end a piece, and all line breaks, become line feeds; tabs become spaces.
 FOLDED = bytes(10 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -83,9 +88,12 @@ def word_hashes(language: str, names: pa.Array) -> np.ndarray:
     return np.fromiter((xxh64_intdigest(start + name, 42) for name in names.to_pylist()), np.uint64, len(names)) >> KEY_SHIFT
 
 
-def pair_keys(places: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Keys of the word pairs at the given places."""
-    return mix(hashes[words[places] - 1] * GOLDEN + hashes[words[places + 1] - 1]) >> KEY_SHIFT
+def phrase_keys(places: np.ndarray, words: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the phrases of ``size`` words, two at least, at the given places."""
+    value = hashes[words[places] - 1]
+    for k in range(1, size):
+        value = mix(value * GOLDEN + hashes[words[places + k] - 1])
+    return value >> KEY_SHIFT
 
 
 def frequent_bits(keys: DataFrame) -> np.ndarray:
@@ -98,56 +106,90 @@ def frequent_bits(keys: DataFrame) -> np.ndarray:
     return packed
 
 
-def passes(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys % np.uint64(FILTER_BITS)
-    return (packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def cut_at_rare(words: np.ndarray, hashes: np.ndarray, packed: np.ndarray, size: int) -> np.ndarray:
+def cut_at_rare(words: np.ndarray, hashes: np.ndarray, bits: np.ndarray, size: int) -> np.ndarray:
     """Word numbers with a 0 wherever no frequent phrase can pass: at rare words, or between the words of rare pairs."""
     if size == 1:
-        return words * np.append(False, passes(packed, hashes))[words]
+        return words * np.append(False, passes(bits, hashes))[words]
     at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-    return np.insert(words, at[~passes(packed, pair_keys(at, words, hashes))] + 1, 0)
+    return np.insert(words, at[~passes(bits, phrase_keys(at, words, hashes, 2))] + 1, 0)
 
 
-def word_parts(batches: Iterable[pa.RecordBatch], packed: np.ndarray | None = None,
+def word_parts(batches: Iterable[pa.RecordBatch], bits: np.ndarray | None = None,
                size: int = 0) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
     """Language, word numbers, words and their hashes of each slice and language, cut at rare parts of ``size`` words."""
     for batch in slices(batches):
         for language in batch.column(0).unique().to_pylist():
             words, names = numbered_words(batch.column(1).filter(pc.equal(batch.column(0), language)))
             hashes = word_hashes(language, names) if size else None
-            yield language, cut_at_rare(words, hashes, packed, size) if size else words, names, hashes
+            yield language, cut_at_rare(words, hashes, bits, size) if size else words, names, hashes
 
 
-def frequent_pairs(texts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
-    """The ``key`` of each pair of frequent ``words`` that occurs ``min_count`` times.
+def packed(values: np.ndarray) -> bytes:
+    """Sorted values as their differences, all lowest bytes first: the upper bytes are nearly all zero and compress to nothing."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    Pairs that share a key are counted together, so some of these are not frequent, but no frequent one is missing.
-    """
-    keys = words.select(F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), int(KEY_SHIFT)).alias("key"))
-    packed = texts.sparkSession.sparkContext.broadcast(frequent_bits(keys))
 
-    def count(batches):
-        for _, words, _, hashes in word_parts(batches, packed.value, 1):
-            *_, (places, counts) = intervals(words, 2)
-            yield pa.RecordBatch.from_arrays([signed(pair_keys(places, words, hashes)), pa.array(counts)], ["key", "a"])
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
-    return texts.mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
+def frequent_keys(texts: DataFrame, parts: DataFrame, sizes: range, min_count: int, total: int) -> DataFrame:
+    """The ``key`` of each phrase of the given sizes that occurs ``min_count`` times and is made of frequent ``parts``.
 
-def count_phrases(texts: DataFrame, sizes: range, pairs: DataFrame | None = None) -> DataFrame:
+    ``parts`` are keys of single words for pairs, and of pairs for longer phrases; ``total`` is the number of all words.
+    Phrases that share a key are counted together, so some of these are not frequent, but no frequent one is missing.
+    """
+    # Fewer bits take less room; there are always at least twice as many keys as words.
+    width = min(max(total.bit_length() + 1, 32), 64 - int(KEY_SHIFT))
+    upper = (total // WORDS_PER_RANGE).bit_length()
+    lower = np.uint64(width - upper)
+    low_bits, most = np.uint64((1 << int(lower)) - 1), (1 << COUNT_BITS) - 1
+    bits = texts.sparkSession.sparkContext.broadcast(frequent_bits(parts))
+
+    def count(batches):
+        for _, words, _, hashes in word_parts(batches, bits.value, sizes[0] - 1):
+            found = [(phrase_keys(places, words, hashes, size), counts)
+                     for size, (places, counts) in enumerate(intervals(words, sizes[-1]), 1) if size in sizes]
+            keys = np.concatenate([keys for keys, _ in found]) & np.uint64((1 << width) - 1)
+            counts = np.minimum(np.concatenate([counts for _, counts in found]), most).astype(np.uint64)
+            # Sorted by count first, neighbours differ little.
+            values = np.sort((keys >> lower << np.uint64(COUNT_BITS) | counts) << lower | keys & low_bits)
+            ranges = (values >> lower + np.uint64(COUNT_BITS)).astype(np.int64)
+            start = np.flatnonzero(np.diff(ranges, prepend=-1))
+            values &= np.uint64((1 << int(lower) + COUNT_BITS) - 1)
+            rows = [packed(part) for part in np.split(values, start[1:])] if len(start) else []
+            yield pa.RecordBatch.from_arrays([pa.array(ranges[start]), pa.array(rows, pa.binary())], ["range", "keys"])
+
+    def add(group: pa.Table) -> pa.Table:
+        values = np.concatenate([unpacked(row) for row in group["keys"].to_pylist()])
+        values = np.sort((values & low_bits) << np.uint64(COUNT_BITS) | values >> lower)
+        keys, counts = values >> np.uint64(COUNT_BITS), (values & np.uint64(most)).astype(np.int64)
+        start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        kept = keys[start[np.add.reduceat(counts, start) >= min_count]]
+        return pa.table({"key": signed(np.uint64(group["range"][0].as_py()) << lower | kept)})
+
+    return texts.mapInArrow(count, "range long, keys binary").groupBy("range").applyInArrow(add, "key long")
+
+
+def count_phrases(texts: DataFrame, sizes: range, keys: DataFrame | None = None) -> DataFrame:
     """Occurrences ``a`` of every phrase of the given sizes in ``lang``, ``text`` rows, by ``lang``, ``size`` and ``phrase``.
 
-    With ``pairs``, keys of frequent word pairs, phrases that hold another pair are left out.
+    With ``keys``, those of all frequent phrases of two words or more, others are left out.
     """
-    packed = texts.sparkSession.sparkContext.broadcast(frequent_bits(pairs)) if pairs else None
+    bits = texts.sparkSession.sparkContext.broadcast(frequent_bits(keys)) if keys else None
 
     def count(batches):
-        for language, words, names, _ in word_parts(batches, packed and packed.value, 2 if packed else 0):
+        for language, words, names, hashes in word_parts(batches, bits and bits.value, 2 if bits else 0):
             for size, (places, counts) in enumerate(intervals(words, sizes[-1]), 1):
                 if size in sizes:
+                    if bits:
+                        kept = passes(bits.value, phrase_keys(places, words, hashes, size))
+                        places, counts = places[kept], counts[kept]
                     phrases = spelled(places, words, names, size).cast(pa.string())
                     yield pa.RecordBatch.from_arrays([pa.array([language] * len(places), pa.string()), pa.array(np.full(len(places), size, np.int32)),
                                                       phrases, pa.array(counts)], ["lang", "size", "phrase", "a"])
@@ -201,8 +243,11 @@ def collocations(documents: DataFrame, text: str = "text", language: str = "lang
     texts = documents.select(F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     enough = F.col("a") >= min_count
     words = count_phrases(texts, range(1, 2)).checkpoint()
-    pairs = frequent_pairs(texts, words.where(enough), min_count)
-    frequent = words.where(enough).union(count_phrases(texts, range(2, MAX_WORDS + 1), pairs).where(enough)).checkpoint()
+    total = words.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
+    single = words.where(enough).select(F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), int(KEY_SHIFT)).alias("key"))
+    pairs = frequent_keys(texts, single, range(2, 3), min_count, total).checkpoint()
+    keys = pairs.union(frequent_keys(texts, pairs, range(3, MAX_WORDS + 1), min_count, total))
+    frequent = words.where(enough).union(count_phrases(texts, range(2, MAX_WORDS + 1), keys).where(enough)).checkpoint()
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = cohesion(uncovered(frequent), frequent).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= reported)
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))

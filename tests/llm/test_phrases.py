@@ -2,8 +2,10 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from monthwise.llm import phrases
@@ -49,3 +51,22 @@ def test_no_phrases(spark):
     documents = spark.createDataFrame([], "text string, lang string")
     assert phrases.collocations(documents).count() == 0
     assert phrases.collocations(spark.createDataFrame([(None, None), ("one", "en")], documents.schema), min_count=1).count() == 0
+
+
+def test_only_frequent_phrases_are_spelled_out(spark):
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(1000)) for _ in range(100)]
+    rows = spark.createDataFrame([("en", text) for text in texts] + [("en", "one two three " * 50)], "lang string, text string").coalesce(1)
+    words = phrases.count_phrases(rows, range(1, 2)).selectExpr("shiftrightunsigned(xxhash64(concat_ws(' ', lang, phrase)), 24) key")
+    pairs = phrases.frequent_keys(rows, words, range(2, 3), 40, 100_150)
+    longer = phrases.frequent_keys(rows, pairs, range(3, 5), 40, 100_150)
+    assert (pairs.count(), longer.count()) == (3, 6)
+    spelled = phrases.count_phrases(rows, range(2, 5), pairs.union(longer)).collect()
+    assert {row["a"] for row in spelled} == {49, 50} and len(spelled) == 9
+
+
+def test_packed_keys_take_little_room_and_come_back():
+    values = np.sort(np.random.default_rng(1).integers(0, 1 << 32, 500_000).astype(np.uint64))
+    packed = phrases.packed(values)
+    assert (phrases.unpacked(packed) == values).all()
+    assert len(zlib.compress(packed, 1)) < 2.2 * len(values)
