@@ -169,7 +169,7 @@ def dealt_segments(documents: DataFrame, most: int = SEGMENTS_PER_ANCHOR) -> Dat
 
     Columns: ``task``, ``anchor``, ``doc_id``, ``start``, ``n`` (strings in the
     segment) and ``body``: its bytes, or null if all its strings are known to occur
-    earlier.  Segments of an anchor that more than ``most`` have come as single
+    earlier; such segments in a row are one, without an anchor.  Segments of an anchor that more than ``most`` have come as single
     strings with a digest as their body and their content hash as their anchor.
     """
     bitmap, crowded, n_segments = repeated_anchors(documents, most)
@@ -185,9 +185,16 @@ def dealt_segments(documents: DataFrame, most: int = SEGMENTS_PER_ANCHOR) -> Dat
             # Copies within the batch need no comparison elsewhere, so a common segment leaves each batch once.
             known = later(content, document, own)
             split = ~known & np.isin(bit[kept].astype(np.int64), crowded)
-            whole, cuts = np.flatnonzero(~split), np.flatnonzero(split)
-            body = [None if known[k] else raw[first[k]:first[k] + count[k] + LENGTH - 1].tobytes() for k in whole]
+            whole, cuts = np.flatnonzero(~split & ~known), np.flatnonzero(split)
+            body = [raw[first[k]:first[k] + count[k] + LENGTH - 1].tobytes() for k in whole]
             yield dealt(anchor[whole], content[whole], document[whole], own[whole], count[whole], known[whole], body)
+            # Known segments that follow each other in a text leave as one.
+            copies = np.flatnonzero(known)
+            at, size = first[copies], count[copies]
+            run = np.flatnonzero(np.append(True, (at[1:] != at[:-1] + size[:-1]) | (np.diff(text[kept[copies]]) != 0))[:len(copies)])
+            copies, size = copies[run], np.add.reduceat(size, run) if len(run) else size
+            # Nothing is compared with them, so they need no anchor.
+            yield dealt(np.zeros(len(copies), np.uint64), content[copies], document[copies], own[copies], size, known[copies], [None] * len(copies))
             # Equal strings have equal anchors, so nearly all of them meet in one of these parts.
             cuts = cuts[np.argsort(anchor[cuts], kind="stable")]
             for low in range(0, len(cuts), SEGMENTS_AT_ONCE):

@@ -116,6 +116,13 @@ def test_a_passage_of_many_documents_makes_no_large_group(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in result.collect()} == brute_removal(rows)
 
 
+def test_a_copied_text_is_dealt_as_one_row(spark):
+    text = "".join(random.Random(9).choices("abcdefgh ", k=5000))
+    docs = spark.createDataFrame([(k, text) for k in range(4)], "doc_id long, text string").coalesce(1)
+    copies = repeats.dealt_segments(docs).where("body is null").orderBy("doc_id").select("doc_id", "start", "n").collect()
+    assert [tuple(row) for row in copies] == [(k, 0, 5000 - repeats.LENGTH + 1) for k in range(1, 4)]
+
+
 def test_cutting_texts_takes_little_memory():
     texts = pa.array(["".join(random.Random(k).choices("abcdefgh ", k=2000)) for k in range(1000)])
     repeats.segments(texts)
